@@ -20,7 +20,7 @@ def _read(name: str) -> str:
 
 def reference_sql() -> dict[str, str]:
     """Job name -> complete DuckDB SQL (prelude plus the job's SELECT)."""
-    prelude = _read("_star.sql").strip().rstrip(",")
+    prelude = _read("_star.sql").strip()
     out = {}
     for entry in sorted(resources.files(_PACKAGE).joinpath("sql").iterdir(),
                         key=lambda p: p.name):
@@ -28,5 +28,8 @@ def reference_sql() -> dict[str, str]:
         if not name.endswith(".sql") or name.startswith("_"):
             continue
         body = entry.read_text(encoding="utf-8").strip()
-        out[name[:-4]] = f"{prelude}\n{body}"
+        # A body either goes on with more common table expressions or is the
+        # final SELECT that ends the prelude's WITH list.
+        head = prelude if not body.upper().startswith("SELECT") else prelude.rstrip(",")
+        out[name[:-4]] = f"{head}\n{body}"
     return out

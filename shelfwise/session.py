@@ -14,6 +14,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small inputs split across all cores instead of packing into a few 4 MB
+    # tasks; large files still split at spark.sql.files.maxPartitionBytes.
+    "spark.sql.files.openCostInBytes": "1048576",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -18,18 +18,26 @@ def _read(name: str) -> str:
     return resources.files(_PACKAGE).joinpath("sql", name).read_text(encoding="utf-8")
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> complete DuckDB SQL (prelude plus the job's SELECT)."""
+def with_prelude(body: str) -> str:
+    """Join a job's statement to the shared prelude. A body either goes on
+    with more common table expressions or is the final SELECT that ends the
+    prelude's WITH list."""
     prelude = _read("_star.sql").strip()
+    body = body.strip()
+    head = prelude if not body.upper().startswith("SELECT") else prelude.rstrip(",")
+    return f"{head}\n{body}"
+
+
+def sql_files(folder) -> dict[str, str]:
+    """Statements of every ``<job>.sql`` in ``folder`` joined to the prelude."""
     out = {}
-    for entry in sorted(resources.files(_PACKAGE).joinpath("sql").iterdir(),
-                        key=lambda p: p.name):
+    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         name = entry.name
-        if not name.endswith(".sql") or name.startswith("_"):
-            continue
-        body = entry.read_text(encoding="utf-8").strip()
-        # A body either goes on with more common table expressions or is the
-        # final SELECT that ends the prelude's WITH list.
-        head = prelude if not body.upper().startswith("SELECT") else prelude.rstrip(",")
-        out[name[:-4]] = f"{head}\n{body}"
+        if name.endswith(".sql") and not name.startswith("_"):
+            out[name[:-4]] = with_prelude(entry.read_text(encoding="utf-8"))
     return out
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> complete DuckDB SQL (prelude plus the job's SELECT)."""
+    return sql_files(resources.files(_PACKAGE).joinpath("sql"))

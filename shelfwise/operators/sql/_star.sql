@@ -125,3 +125,49 @@ demand_global AS (
   FROM daily_pair d, (SELECT max(sale_date) AS l FROM daily_pair) m
   WHERE d.sale_date BETWEEN m.l - INTERVAL 29 DAY AND m.l
   GROUP BY ALL),
+store_name_figures AS (
+  SELECT d.store_name,
+         coalesce(sum(p.rc), 0) AS rc, coalesce(sum(p.rp), 0) AS rp, coalesce(sum(p.uc), 0) AS uc,
+         coalesce(sum(p.up), 0) AS up, coalesce(sum(p.pc), 0) AS pc, coalesce(sum(p.pp), 0) AS pp
+  FROM dim_store d LEFT JOIN period_by_store p ON p.store_id = d.store_id
+  WHERE d.store_name IS NOT NULL
+  GROUP BY d.store_name),
+product_figures AS (
+  SELECT p.product_id, p.product_name, p.product_category,
+         coalesce(sum(CASE WHEN f.sale_date BETWEEN w.cur_start AND w.cur_end THEN f.sales_amount END), 0) AS rc,
+         coalesce(sum(CASE WHEN f.sale_date BETWEEN w.prev_start AND w.prev_end THEN f.sales_amount END), 0) AS rp,
+         coalesce(sum(CASE WHEN f.sale_date BETWEEN w.cur_start AND w.cur_end THEN f.units END), 0) AS uc,
+         coalesce(sum(CASE WHEN f.sale_date BETWEEN w.prev_start AND w.prev_end THEN f.units END), 0) AS up,
+         coalesce(sum(CASE WHEN f.sale_date BETWEEN w.cur_start AND w.cur_end THEN f.gross_profit END), 0) AS pc,
+         coalesce(sum(CASE WHEN f.sale_date BETWEEN w.prev_start AND w.prev_end THEN f.gross_profit END), 0) AS pp
+  FROM dim_product p CROSS JOIN report w
+  LEFT JOIN fact_sales f ON f.product_id = p.product_id
+  GROUP BY p.product_id, p.product_name, p.product_category),
+name_pairs AS (
+  SELECT s.store_name, p.product_name, i.store_id, i.product_id, i.stock_on_hand,
+         i.inventory_cost_value, i.inventory_retail_value
+  FROM fact_inventory_position i JOIN dim_store s ON i.store_id = s.store_id
+  JOIN dim_product p ON i.product_id = p.product_id),
+name_daily AS (
+  SELECT s.store_name, p.product_name, d.sale_date, sum(d.units) AS units
+  FROM daily_pair d JOIN dim_store s ON d.store_id = s.store_id JOIN dim_product p ON d.product_id = p.product_id
+  GROUP BY ALL),
+name_demand AS (
+  SELECT d.store_name, d.product_name, CAST(sum(d.units) AS BIGINT) AS demand
+  FROM name_daily d JOIN (SELECT store_name, product_name, max(sale_date) AS l FROM name_daily GROUP BY ALL) m
+    ON d.store_name IS NOT DISTINCT FROM m.store_name AND d.product_name IS NOT DISTINCT FROM m.product_name
+  WHERE d.sale_date BETWEEN m.l - INTERVAL 29 DAY AND m.l
+  GROUP BY ALL),
+name_groups AS (
+  SELECT g.store_name, g.product_name, g.stock, g.cost, d.demand
+  FROM (SELECT store_name, product_name, CAST(sum(stock_on_hand) AS BIGINT) AS stock,
+               CAST(sum(inventory_cost_value) AS DECIMAL(28,2)) AS cost
+        FROM name_pairs GROUP BY ALL) g
+  LEFT JOIN name_demand d ON g.store_name IS NOT DISTINCT FROM d.store_name
+                         AND g.product_name IS NOT DISTINCT FROM d.product_name),
+position_flags AS (
+  SELECT p.store_id, p.product_id,
+         CASE WHEN d.demand > 0 AND p.stock * 30 < 7 * d.demand THEN 1 ELSE 0 END AS risk,
+         CASE WHEN p.stock > 0 AND (d.demand IS NULL OR d.demand = 0 OR p.stock * 30 >= 60 * d.demand) THEN 1 ELSE 0 END AS over
+  FROM position_stock p LEFT JOIN demand_group d
+    ON p.store_id IS NOT DISTINCT FROM d.store_id AND p.product_id = d.product_id),

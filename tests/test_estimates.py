@@ -47,7 +47,7 @@ def test_forecast_beats_naive_on_held_out_days(spark, data_dir):
     star = Star.from_bronze(Bronze(spark, f"{data_dir}/sf0.01"))
     score = forecast.forecast_backtest(star, "2025-08-31", 30).collect()[0]
     assert score["positions"] > 0 and score["actual_units"] > 0
-    assert score["mae_forecast"] <= score["mae_naive"] * 1.05
+    assert score["mae_forecast"] < score["mae_naive"]
 
 
 def test_forecast_covers_every_position(spark, data_dir):

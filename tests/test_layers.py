@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import us, write_bronze
+from bronze_rows import us, write_bronze
 from shelfwise.operators import conform
 from shelfwise.plans import refresh
 from shelfwise.sources import landing

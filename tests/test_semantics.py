@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import us, write_bronze
+from bronze_rows import us, write_bronze
 from shelfwise.operators import conform, inventory, periods, reports
 from shelfwise.operators.star import Filters, Star
 from shelfwise.sources.bronze import BRONZE_SCHEMAS, SALES, Bronze

@@ -167,10 +167,10 @@ class Star:
         return cls.from_silver(Silver.from_bronze(bronze))
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Star":
-        """Scan Gold tables written by the Gold refresh under ``folder``."""
-        root = folder.rstrip("/")
-        return cls(**{name: spark.read.parquet(f"{root}/{name}") for name in GOLD_TABLES})
+    def from_store(cls, store) -> "Star":
+        """The committed Gold tables of a layer store (see ``sources.tables``),
+        so measures scan stored facts and date filters reach the scan."""
+        return cls(**{name: store.read(name) for name in GOLD_TABLES})
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in GOLD_TABLES}

@@ -369,10 +369,15 @@ def missing_positions(spark, bronze_dir):
 
 
 def source_profile_report(spark, bronze_dir, json_path: str | None = None):
-    """The full profile; also written as one JSON document."""
+    """The full profile; also written as one JSON document.
+
+    The report has one row per metric (a fixed, small number), so it is
+    computed once, kept as those rows, and both written and returned from
+    them instead of profiling the sources twice."""
     report = profile.source_profile_report(_bronze(spark, bronze_dir))
-    profile.write_profile_json(report, json_path or run_folder(spark, "source-profile"))
-    return report
+    rows = spark.createDataFrame(report.collect(), report.schema)
+    profile.write_profile_json(rows, json_path or run_folder(spark, "source-profile"))
+    return rows
 
 
 # -- writing jobs -------------------------------------------------------------------

@@ -92,11 +92,15 @@ fact_inventory_position AS (
          CAST(i.stock_on_hand * p.product_price AS DECIMAL(18,2)) AS inventory_retail_value,
          i.ingested_at AS source_ingested_at
   FROM conformed_inventory i JOIN dim_product p ON i.product_id = p.product_id),
+params AS (SELECT CAST(NULL AS DATE) AS given_date, 7 AS n),
 report AS (
-  SELECT r AS report_date, 7 AS n,
-         r - INTERVAL 6 DAY AS cur_start, r AS cur_end,
-         r - INTERVAL 13 DAY AS prev_start, r - INTERVAL 7 DAY AS prev_end
-  FROM (SELECT CAST(max(sale_date) AS DATE) AS r FROM fact_sales)),
+  SELECT r AS report_date, n,
+         r - to_days(n - 1) AS cur_start, r AS cur_end,
+         r - to_days(CASE WHEN n = 1 THEN 7 ELSE n END) - to_days(n - 1) AS prev_start,
+         r - to_days(CASE WHEN n = 1 THEN 7 ELSE n END) AS prev_end,
+         r - to_days(CASE WHEN n = 1 THEN 7 ELSE 2 * n - 1 END) AS cmp_start
+  FROM (SELECT coalesce(p.given_date, (SELECT CAST(max(sale_date) AS DATE) FROM fact_sales)) AS r, p.n
+        FROM params p)),
 period_by_store AS (
   SELECT d.store_id, d.store_name,
          coalesce(sum(CASE WHEN f.sale_date BETWEEN w.cur_start AND w.cur_end THEN f.sales_amount END), 0) AS rc,

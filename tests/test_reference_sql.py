@@ -17,3 +17,31 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     _, expected = duckdb_rows(STATEMENTS[name], path)
     got = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
     assert differences(got, expected) == []
+
+
+DEFAULT_PARAMS = "params AS (SELECT CAST(NULL AS DATE) AS given_date, 7 AS n)"
+PERIOD_JOBS = ["resolve_period_windows", "period_comparison_total", "period_comparison_by_store",
+               "stores_requiring_attention_count", "stores_requiring_attention",
+               "best_selling_products", "revenue_change_by_category", "products_driving_decline",
+               "store_growth_vs_margin", "change_bands", "store_scorecard",
+               "comparison_window_trend", "weekday_revenue_trend", "revenue_by_weekday"]
+TREND_JOBS = ["weekly_trend_by_store", "revenue_trend_12w"]
+
+
+@pytest.mark.parametrize("report_date,days", [("2025-06-15", 1), ("2025-03-31", 30),
+                                              ("2024-12-25", 7), ("2024-01-03", 30)])
+@pytest.mark.parametrize("name", PERIOD_JOBS + TREND_JOBS)
+def test_period_jobs_at_other_dates(spark, data_dir, report_date, days, name):
+    path = f"{data_dir}/odd"
+    sql = STATEMENTS[name]
+    assert DEFAULT_PARAMS in sql
+    sql = sql.replace(DEFAULT_PARAMS,
+                      f"params AS (SELECT DATE '{report_date}' AS given_date, {days} AS n)")
+    _, expected = duckdb_rows(sql, path)
+    job = getattr(jobs, name)
+    if name in TREND_JOBS:
+        df = job(spark, path, report_date=report_date)
+    else:
+        df = job(spark, path, report_date=report_date, days=days)
+    got = [tuple(r) for r in df.collect()]
+    assert differences(got, expected) == []

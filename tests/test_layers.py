@@ -6,7 +6,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bronze_rows import us, write_bronze
-from shelfwise.operators import conform
+from shelfwise.operators import conform, periods
+from shelfwise.operators.star import Star
 from shelfwise.plans import refresh
 from shelfwise.sources import landing
 from shelfwise.sources.bronze import Bronze
@@ -94,3 +95,16 @@ def test_split_monthly_keeps_undated_rows(spark, tmp_path):
     assert counts == {"sales_2024_01": 3, "undated": 2}
     back = spark.read.option("header", "true").csv(str(tmp_path / "out" / "batch=sales_2024_01"))
     assert back.where(F.col("Date") == "2024-01-03").count() == 2
+
+
+def test_report_on_stored_gold_pushes_the_date_range_to_the_scan(spark, tmp_path):
+    folder = write_bronze(spark, str(tmp_path / "bronze"), sales=clean_sales(), products=PRODUCTS,
+                          stores=STORES, inventory=INVENTORY, calendar=CALENDAR)
+    gold = LayerStore(spark, str(tmp_path / "gold"))
+    gold.write_tables(Star.from_bronze(Bronze(spark, folder)).tables())
+    df = periods.period_comparison_by_store(Star.from_store(gold), report_date="2024-01-31", days=7)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.split("\n") if "FileScan" in line and "sales_amount" in line)
+    assert "GreaterThanOrEqual(date_key,20240118)" in scan
+    assert "LessThanOrEqual(date_key,20240131)" in scan
+    assert "ingested_at" not in scan.split("ReadSchema")[1]

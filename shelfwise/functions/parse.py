@@ -75,6 +75,22 @@ def as_text(c: str | Column) -> Column:
     return F.coalesce(_col(c).cast("string"), F.lit(""))
 
 
+# Characters with the Unicode White_Space property.
+WHITE_SPACE = ["\t", "\n", "\x0b", "\x0c", "\r", " ", "\x85", "\xa0", "\u1680",
+               "\u2000", "\u2001", "\u2002", "\u2003", "\u2004", "\u2005", "\u2006",
+               "\u2007", "\u2008", "\u2009", "\u200a", "\u2028", "\u2029", "\u202f",
+               "\u205f", "\u3000"]
+
+
 def is_blank(c: str | Column) -> Column:
-    """True when the cell is null, empty or only white space."""
-    return as_text(c).rlike(BLANK_SHAPE)
+    """True when the cell is null, empty or only white space.
+
+    The pattern test runs only for cells that start with a white-space
+    character; any other non-empty cell is not blank."""
+    t = as_text(c)
+    return (t == "") | (F.substring(t, 1, 1).isin(WHITE_SPACE) & t.rlike(BLANK_SHAPE))
+
+
+def is_blank_number(c: str | Column) -> Column:
+    """Blank test for a numeric cell: its text is digits, so only NULL is blank."""
+    return _col(c).isNull()

@@ -330,6 +330,20 @@ def forecast_position_demand(spark, bronze_dir, as_of=None, horizon: int = 30):
     return forecast.forecast_position_demand(_star(spark, bronze_dir), as_of, horizon)
 
 
+def forecast_backtest(spark, bronze_dir, as_of=None, horizon: int = 30):
+    """Accuracy of the demand forecast on held-out days: forecasts made
+    ``horizon`` days before the latest sale (unless ``as_of`` is given) are
+    scored against the units sold since, beside a naive forecast."""
+    star = _star(spark, bronze_dir)
+    if as_of is None:
+        last = star.fact_sales.agg(F.max("date_key").alias("k")).collect()[0]["k"]
+        if last is None:
+            raise ValueError("no dated sales to hold out")
+        end = F.to_date(F.lit(str(last)), "yyyyMMdd")
+        as_of = spark.range(1).select(F.date_sub(end, horizon)).collect()[0][0].isoformat()
+    return forecast.forecast_backtest(star, as_of, horizon)
+
+
 # -- approximate --------------------------------------------------------------------
 
 def approx_distinct_sales_by_store_month(spark, bronze_dir):

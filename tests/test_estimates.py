@@ -57,3 +57,9 @@ def test_forecast_covers_every_position(spark, data_dir):
         .select("store_id", "product_id").distinct().count()
     assert fc.count() == positions
     assert fc.where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_backtest_job_holds_out_the_last_days(spark, data_dir):
+    row = jobs.forecast_backtest(spark, f"{data_dir}/sf0.01").collect()[0]
+    assert row["positions"] > 0 and row["actual_units"] > 0
+    assert row["mae_forecast"] < row["mae_naive"]

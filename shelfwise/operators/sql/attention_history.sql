@@ -1,15 +1,17 @@
-span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM fact_sales WHERE sale_date IS NOT NULL),
-rd AS (SELECT CAST(r AS DATE) AS report_date
-       FROM span, generate_series(CAST(date_trunc('week', lo + INTERVAL 21 DAY) AS DATE) + INTERVAL 6 DAY,
+span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi, (SELECT n FROM params) AS n,
+                (SELECT CASE WHEN n = 1 THEN 7 ELSE n END FROM params) AS gap
+         FROM fact_sales WHERE sale_date IS NOT NULL),
+rd AS (SELECT CAST(r AS DATE) AS report_date, n, gap
+       FROM span, generate_series(CAST(date_trunc('week', lo + to_days(2 * n + 7)) AS DATE) + INTERVAL 6 DAY,
                                   CAST(hi AS TIMESTAMP), INTERVAL 7 DAY) AS t(r)),
 ps AS (SELECT rd.report_date, d.store_id,
-              coalesce(sum(CASE WHEN f.sale_date BETWEEN rd.report_date - INTERVAL 6 DAY AND rd.report_date THEN f.sales_amount END), 0) AS rc,
-              coalesce(sum(CASE WHEN f.sale_date BETWEEN rd.report_date - INTERVAL 13 DAY AND rd.report_date - INTERVAL 7 DAY THEN f.sales_amount END), 0) AS rp,
-              coalesce(sum(CASE WHEN f.sale_date BETWEEN rd.report_date - INTERVAL 6 DAY AND rd.report_date THEN f.gross_profit END), 0) AS pc,
-              coalesce(sum(CASE WHEN f.sale_date BETWEEN rd.report_date - INTERVAL 13 DAY AND rd.report_date - INTERVAL 7 DAY THEN f.gross_profit END), 0) AS pp
+              coalesce(sum(CASE WHEN f.sale_date BETWEEN rd.report_date - to_days(rd.n - 1) AND rd.report_date THEN f.sales_amount END), 0) AS rc,
+              coalesce(sum(CASE WHEN f.sale_date BETWEEN rd.report_date - to_days(rd.gap + rd.n - 1) AND rd.report_date - to_days(rd.gap) THEN f.sales_amount END), 0) AS rp,
+              coalesce(sum(CASE WHEN f.sale_date BETWEEN rd.report_date - to_days(rd.n - 1) AND rd.report_date THEN f.gross_profit END), 0) AS pc,
+              coalesce(sum(CASE WHEN f.sale_date BETWEEN rd.report_date - to_days(rd.gap + rd.n - 1) AND rd.report_date - to_days(rd.gap) THEN f.gross_profit END), 0) AS pp
        FROM rd CROSS JOIN dim_store d
        LEFT JOIN fact_sales f ON f.store_id = d.store_id
-                             AND f.sale_date BETWEEN rd.report_date - INTERVAL 13 DAY AND rd.report_date
+                             AND f.sale_date BETWEEN rd.report_date - to_days(rd.gap + rd.n - 1) AND rd.report_date
        GROUP BY rd.report_date, d.store_id),
 fl AS (SELECT *, ((rp > 0 AND (rc - rp) * 10 <= -rp) OR (rp < 0 AND (rc - rp) * 10 >= -rp)
    OR (rc <> 0 AND rp <> 0 AND ((rc * rp > 0 AND 50 * (pc * rp - pp * rc) <= -(rc * rp))

@@ -45,3 +45,13 @@ def test_period_jobs_at_other_dates(spark, data_dir, report_date, days, name):
         df = job(spark, path, report_date=report_date, days=days)
     got = [tuple(r) for r in df.collect()]
     assert differences(got, expected) == []
+
+
+@pytest.mark.parametrize("days", [1, 30])
+def test_attention_history_for_other_period_lengths(spark, data_dir, days):
+    path = f"{data_dir}/sf0.01"
+    sql = STATEMENTS["attention_history"].replace(
+        DEFAULT_PARAMS, f"params AS (SELECT CAST(NULL AS DATE) AS given_date, {days} AS n)")
+    _, expected = duckdb_rows(sql, path)
+    got = [tuple(r) for r in jobs.attention_history(spark, path, days=days).collect()]
+    assert differences(got, expected) == []

@@ -9,6 +9,8 @@ document.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -257,11 +259,12 @@ def source_profile_report(bronze: Bronze) -> DataFrame:
 def write_profile_json(report: DataFrame, path: str) -> None:
     """Write the report as one JSON document: {section: {metric: value}}.
 
-    The report has a fixed, small number of rows (one per metric), so it is
-    folded into a single row and written as a single text file.
+    The report has a fixed, small number of rows (one per metric), so its
+    rows are folded into the document directly and written as one text row.
     """
-    per_section = report.groupBy("section").agg(
-        F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("m"))
-    doc = per_section.agg(F.to_json(F.map_from_entries(
-        F.collect_list(F.struct("section", "m")))).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc: dict[str, dict[str, str | None]] = {}
+    for r in report.collect():
+        doc.setdefault(r["section"], {})[r["metric"]] = r["value"]
+    spark = report.sparkSession
+    (spark.createDataFrame([(json.dumps(doc, ensure_ascii=False, sort_keys=True),)], "value string")
+     .coalesce(1).write.mode("overwrite").text(path))

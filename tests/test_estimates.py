@@ -1,13 +1,14 @@
 """Jobs without an exact statement: approximate aggregates against exact
 brute force, and the demand forecast against held-out days."""
 
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise import jobs
-from shelfwise.operators import approx, conform, forecast
+from shelfwise.operators import approx, conform, forecast, profile
 from shelfwise.operators.star import Star
 from shelfwise.sources.bronze import Bronze
 
@@ -63,3 +64,19 @@ def test_backtest_job_holds_out_the_last_days(spark, data_dir):
     row = jobs.forecast_backtest(spark, f"{data_dir}/sf0.01").collect()[0]
     assert row["positions"] > 0 and row["actual_units"] > 0
     assert row["mae_forecast"] < row["mae_naive"]
+
+
+def test_profile_report_is_written_as_one_json_document(spark, data_dir, tmp_path):
+    path = f"{data_dir}/sf0.001"
+    out = str(tmp_path / "profile")
+    rows = jobs.source_profile_report(spark, path, json_path=out)
+    lines = [r[0] for r in spark.read.text(out).collect()]
+    assert len(lines) == 1
+    doc = json.loads(lines[0])
+    expected = {}
+    for r in rows.collect():
+        expected.setdefault(r["section"], {})[r["metric"]] = r["value"]
+    assert doc == expected
+    assert set(doc) == {"files", "sales", "products", "inventory", "inventory_coverage",
+                        "orphans", "calendar"}
+    assert profile.PROFILED_TABLES[0] + ".row_count" in doc["files"]

@@ -353,7 +353,8 @@ def revenue_trend_12w(star: Star, report_date=None, weeks: int = 12,
             .select(cal.iso_year_week("week_start_date").alias("year_week"), "week_start_date",
                     F.col("revenue").cast(SUM_MONEY).alias("revenue"),
                     F.col("units").cast("bigint").alias("units"),
-                    ratios.ratio(F.col("_gp"), F.col("_amt")).alias("gross_margin_pct")))
+                    ratios.ratio(F.col("_gp"), F.col("_amt")).alias("gross_margin_pct"))
+            .orderBy("year_week"))
 
 
 def _single_store(star: Star, filters: Filters | None, store_id: int | None) -> DataFrame:
@@ -396,7 +397,8 @@ def store_trend(star: Star, store_id: int | None = None, filters: Filters | None
             .select(cal.iso_year_week("week_start_date").alias("year_week"), "week_start_date",
                     F.col("revenue").cast(SUM_MONEY).alias("revenue"),
                     F.col("units").cast("bigint").alias("units"),
-                    ratios.ratio(F.col("_gp"), F.col("_amt")).alias("gross_margin_pct")))
+                    ratios.ratio(F.col("_gp"), F.col("_amt")).alias("gross_margin_pct"))
+            .orderBy("year_week"))
 
 
 def _comparison_range(w: Windows) -> tuple[Column, Column]:

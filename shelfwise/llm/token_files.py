@@ -28,7 +28,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfwise.llm.shared import stored
-from shelfwise.llm.tokens import ChunkEncoder
+from shelfwise.llm.tokens import chunk_encoder
 
 MARK = b"TOKIDS01"
 SHARDS = "shard int, file string, documents bigint, ids bigint"
@@ -192,7 +192,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder, shard = ChunkEncoder(tokenizer_file), batch.column(0)[0].as_py()
+                encoder, shard = chunk_encoder(tokenizer_file), batch.column(0)[0].as_py()
                 path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex[:8]}.ids"
                 writer = ShardWriter(path, 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4)
             for key, text in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):

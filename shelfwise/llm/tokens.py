@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import cache
 
 # Unicode white space, as tokenizer split patterns understand it.
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -23,7 +24,7 @@ class ChunkEncoder(dict):
     ``most`` bounds the memory: a full table is emptied and filled anew.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 600_000):
+    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -41,3 +42,10 @@ class ChunkEncoder(dict):
     def encode(self, text: str | None) -> bytes:
         """All ids of a text; a null text is empty."""
         return b"".join(map(self.__getitem__, _CHUNKS.findall(text or "")))
+
+
+@cache
+def chunk_encoder(tokenizer_file: str) -> ChunkEncoder:
+    """One encoder for all tasks of a worker process, so that what one task has
+    learned serves the next."""
+    return ChunkEncoder(tokenizer_file)

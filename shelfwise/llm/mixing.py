@@ -85,8 +85,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                                word_count(F.col(text_col)).alias("size")), "document-sizes")
     sources = stored(source_targets(sized, weights, share, most), "source-targets")
     rows = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
-    n_docs, n_slots = (sized.count(),
-                       math.ceil((sources.agg(F.sum("target")).first()[0] or 0) / block))
+    n_docs, (total, n_sources) = sized.count(), sources.agg(F.sum("target"), F.count("*")).first()
+    n_slots = math.ceil((total or 0) / block)
 
     # Slots: whose share holds the point, and which slot of that source it is.
     cell = CIRCLE // CELLS
@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     late = (sources.join(had, "k", "left").withColumn("count", F.coalesce("count", F.lit(0)))
             .where(blocks > F.col("count"))
             .select("k", F.explode(F.sequence(F.col("count"), blocks - 1)).alias("rank"))
-            .select("k", (F.lit(n_slots) + F.col("rank")).alias("slot"), "rank"))
+            .select("k", (F.lit(n_slots) + F.col("rank") * n_sources + F.col("k")).alias("slot"), "rank"))
     slots = slots.unionByName(late)
 
     # Documents on their source's line, once per lap, cut at block borders.

@@ -30,7 +30,8 @@ from shelfwise.llm.shared import stored
 BASE = 0x9E3779B97F4A7C15          # odd, so it has an inverse modulo 2**64
 CELLS_PER_BYTE = 8                 # about fifty cells for every window
 BYTES_PER_SLICE = 1 << 24
-CELLS_PER_PASS = 4_000_000         # repeated cells held by a task at once
+BITS_PER_CELL = 32                 # of the table in which tasks look up repeated cells
+CELLS_PER_PASS = 1 << 25           # repeated cells held by a task at once: 128 MB
 WINDOWS_AT_ONCE = 1 << 20
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _RANDOM = np.random.default_rng(5).integers(1, 1 << 63, (2, 512), np.uint64)
@@ -137,18 +138,26 @@ def repeated_cells(texts: DataFrame, width: int, slice_bits: int, cell_bits: int
             .applyInArrow(merge, "slice int, cells binary, n bigint"))
 
 
+def _bit_table(parts: list[bytes]) -> np.ndarray:
+    """One bit for each repeated cell, by the lower bits of its number. Other
+    cells may share a bit; their windows are told apart by the exact grouping."""
+    cells = [np.cumsum(expand(x)) for x in parts]
+    size = max(64, BITS_PER_CELL * sum(map(len, cells)))
+    table = np.zeros((1 << (size - 1).bit_length()) // 8, np.uint8)
+    for c in cells:
+        slot = c & np.uint64(8 * len(table) - 1)
+        np.bitwise_or.at(table, slot >> np.uint64(3), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8))
+    return table
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], width: int, cell_bits: int, repeated) -> Iterator[tuple]:
     """Documents with the hashes and positions of windows in repeated cells."""
-    held = np.concatenate([np.cumsum(expand(x)) for x in repeated.value] or [np.empty(0, np.uint64)])
-    drop = np.uint64(64 - cell_bits)
+    parts, drop = repeated.value, np.uint64(64 - cell_bits)
+    table = None
     for rows, hashes in _windows(batches, width):
-        every = np.concatenate(hashes)
-        cells = every >> drop
-        order = np.argsort(cells)
-        at = np.minimum(np.searchsorted(held, cells[order]), max(0, len(held) - 1))
-        hit = np.zeros(len(cells), bool)
-        if len(held):
-            hit[order] = held[at] == cells[order]
+        table = _bit_table(parts) if table is None else table
+        slot = (np.concatenate(hashes) >> drop) & np.uint64(8 * len(table) - 1)
+        hit = (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
         end = 0
         for (key, text), h in zip(rows, hashes, strict=True):
             end += len(h)

@@ -15,6 +15,7 @@ from functools import cache
 # Unicode white space, as tokenizer split patterns understand it.
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNKS = re.compile(f"[{_WS}]*[^{_WS}]+|[{_WS}]+")
+_LEADING = "\t\n\v\f\r "
 ID_BYTES = 4
 
 
@@ -31,12 +32,24 @@ class ChunkEncoder(dict):
         self.most = most
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        plain = self._ids("a")
+        self.no_case, self.no_space = self._ids("A") == plain, self._ids("\n a") == plain
+
+    def _ids(self, chunk: str) -> bytes:
+        return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        found = self[chunk] = array("I", ids).tobytes()
+        if self.no_space and len(bare := chunk.lstrip(_LEADING)) < len(chunk):
+            found = self[bare] if bare else b""
+        elif chunk[-1] in ".," and chunk[-2:-1].isalpha():      # a border for every split pattern
+            found = self[chunk[:-1]] + self[chunk[-1]]
+        elif self.no_case and chunk.isascii() and (lower := chunk.lower()) != chunk:
+            found = self[lower]
+        else:
+            found = self._ids(chunk)
+        self[chunk] = found
         return found
 
     def encode(self, text: str | None) -> bytes:

@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Load time as the loads stamp it: 2024-02-04T05:47:41.279309Z (UTC).
-LOAD_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
-ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-US_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+# \z is the very end of the text; $ would also match before a last line break.
+ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+US_DATE_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 # A plain decimal number, optionally signed.
-DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # Cells that are empty or hold only white space, Unicode white space included.
 BLANK_SHAPE = r"(?U)^\s*$"
 

@@ -38,11 +38,7 @@ SUM_MONEY = "decimal(28,2)"
 
 @dataclass
 class Windows:
-    """Resolved report date and window bounds as columns.
-
-    ``frame`` is a one-row DataFrame carrying the bounds when they were
-    derived from the data; ``attach`` adds its columns to another frame.
-    """
+    """Resolved report date and window bounds as columns."""
 
     days: int
     report_date: Column
@@ -50,22 +46,13 @@ class Windows:
     current_end: Column
     previous_start: Column
     previous_end: Column
-    frame: DataFrame | None = None
-
-    def attach(self, df: DataFrame) -> DataFrame:
-        if self.frame is None:
-            return df
-        return df.crossJoin(F.broadcast(self.frame))
 
     def as_row(self, spark_df_source: DataFrame) -> DataFrame:
         """The bounds as one row (report_date, days, four bounds)."""
-        base = self.frame if self.frame is not None else spark_df_source.sparkSession.range(1)
-        return base.select(self.report_date.alias("report_date"),
-                           F.lit(self.days).cast("int").alias("days"),
-                           self.current_start.alias("current_start"),
-                           self.current_end.alias("current_end"),
-                           self.previous_start.alias("previous_start"),
-                           self.previous_end.alias("previous_end"))
+        return spark_df_source.sparkSession.range(1).select(
+            self.report_date.alias("report_date"), F.lit(self.days).cast("int").alias("days"),
+            self.current_start.alias("current_start"), self.current_end.alias("current_end"),
+            self.previous_start.alias("previous_start"), self.previous_end.alias("previous_end"))
 
 
 def _bounds(r: Column, days: int) -> tuple[Column, Column, Column, Column]:
@@ -88,13 +75,10 @@ def resolve_windows(star: Star, report_date: str | dt.date | None = None, days:
         r = F.lit(str(report_date)).cast("date")
         cs, ce, ps, pe = _bounds(r, days)
         return Windows(days, r, cs, ce, ps, pe)
-    base = star.fact_sales if sales is None else sales
-    r = F.col("_w_r")
-    cs, ce, ps, pe = _bounds(r, days)
-    frame = latest_sale_date(base).select(
-        "_w_r", cs.alias("_w_cs"), ce.alias("_w_ce"), ps.alias("_w_ps"), pe.alias("_w_pe"))
-    return Windows(days, F.col("_w_r"), F.col("_w_cs"), F.col("_w_ce"), F.col("_w_ps"),
-                   F.col("_w_pe"), frame)
+    # A scalar subquery is computed first, so the window reaches the Parquet scan
+    # as a filter, like a literal date.
+    r = latest_sale_date(star.fact_sales if sales is None else sales).scalar()
+    return Windows(days, r, *_bounds(r, days))
 
 
 def resolve_period_windows(star: Star, report_date=None, days: int = 7) -> DataFrame:
@@ -129,7 +113,7 @@ MEASURES = ["revenue_current", "revenue_previous", "units_current", "units_previ
 def _period_sums(sales: DataFrame, w: Windows, keys: list[str]) -> DataFrame:
     cur = F.col("sale_date").between(w.current_start, w.current_end)
     prev = F.col("sale_date").between(w.previous_start, w.previous_end)
-    ranged = in_date_range(w.attach(sales), w.previous_start, w.current_end)
+    ranged = in_date_range(sales, w.previous_start, w.current_end)
 
     def s(cond: Column, c: str) -> Column:
         return F.sum(F.when(cond, F.col(c)))
@@ -329,7 +313,7 @@ def weekly_trend_by_store(star: Star, report_date=None, weeks: int = 12,
     counts only dates up to R; weeks without sales have no row."""
     w = resolve_windows(star, report_date, 7)
     first, _, _ = _week_bounds(w, weeks)
-    sales = in_date_range(w.attach(slice_sales(star, filters)), first, w.report_date)
+    sales = in_date_range(slice_sales(star, filters), first, w.report_date)
     d = F.col("sale_date")
     return (sales.groupBy("store_id", cal.week_start(d).alias("week_start_date"))
             .agg(F.sum("sales_amount").cast(SUM_MONEY).alias("revenue"))
@@ -343,7 +327,7 @@ def revenue_trend_12w(star: Star, report_date=None, weeks: int = 12,
     whole week's units and margin; only weeks with revenue."""
     w = resolve_windows(star, report_date, 7)
     first, _, last = _week_bounds(w, weeks)
-    sales = in_date_range(w.attach(slice_sales(star, filters)), first, last)
+    sales = in_date_range(slice_sales(star, filters), first, last)
     d = F.col("sale_date")
     agg = (sales.groupBy(cal.week_start(d).alias("week_start_date"))
            .agg(F.sum(F.when(d <= w.report_date, F.col("sales_amount"))).alias("revenue"),
@@ -387,7 +371,7 @@ def store_trend(star: Star, store_id: int | None = None, filters: Filters | None
     w = resolve_windows(star, report_date, 7)
     first, _, last = _week_bounds(w, weeks)
     sales = star.sales().join(F.broadcast(only), "store_id", "left_semi")
-    sales = in_date_range(w.attach(sales), first, last)
+    sales = in_date_range(sales, first, last)
     d = F.col("sale_date")
     agg = (sales.groupBy(cal.week_start(d).alias("week_start_date"))
            .agg(F.sum(F.when(d <= w.report_date, F.col("sales_amount"))).alias("revenue"),
@@ -420,7 +404,7 @@ def comparison_window_trend(star: Star, report_date=None, days: int = 7,
     lo, hi = _comparison_range(w)
     sales = slice_sales(star, filters)
     sales = slice_sales(star, _day_filter(day_names), sales)
-    sales = in_date_range(w.attach(sales), lo, hi)
+    sales = in_date_range(sales, lo, hi)
     return (sales.groupBy(F.col("sale_date").alias("calendar_date"))
             .agg(F.sum("sales_amount").cast(SUM_MONEY).alias("revenue")))
 
@@ -434,7 +418,7 @@ def weekday_revenue_trend(star: Star, report_date=None, days: int = 7,
     lo, hi = _comparison_range(w)
     sales = slice_sales(star, filters)
     sales = slice_sales(star, _day_filter([day_name] if day_name else None), sales)
-    sales = in_date_range(w.attach(sales), lo, hi)
+    sales = in_date_range(sales, lo, hi)
     daily = (sales.groupBy("sale_date", "date_key")
              .agg(F.sum("sales_amount").alias("revenue"), F.sum("units").alias("units"),
                   F.sum("gross_profit").alias("_gp")))
@@ -452,7 +436,7 @@ def revenue_by_weekday(star: Star, report_date=None, days: int = 7,
     """Average daily revenue per weekday in the current and previous period,
     over days that have sales (days without sales are skipped, not zero)."""
     w = resolve_windows(star, report_date, days)
-    sales = in_date_range(w.attach(slice_sales(star, filters)), w.previous_start, w.current_end)
+    sales = in_date_range(slice_sales(star, filters), w.previous_start, w.current_end)
     d = F.col("sale_date")
     daily = (sales.groupBy("date_key", "sale_date")
              .agg(F.sum("sales_amount").alias("revenue"),

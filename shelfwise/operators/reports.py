@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shelfwise.functions import calendar as cal
 from shelfwise.functions import ratios
@@ -23,19 +24,11 @@ def top_n_with_ties(df: DataFrame, value: str, n: int, descending: bool = True)
     """Rows whose rank by ``value`` is at most ``n`` (ties kept, so more than
     ``n`` rows may return; NULLs rank last).
 
-    rank(x) <= n exactly when x reaches the n-th best value, so the n-th
-    value is found with a distributed take-ordered (each task keeps n rows)
-    and the rows are filtered against it; no global window sorts all rows in
-    one task.
+    Spark limits each task to its own best ranks before the shuffle, so the
+    last step sorts a few rows and the input is computed once.
     """
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    head = df.select(value).orderBy(order).limit(n)
-    edge = head.agg(F.count(value).alias("_nn"),
-                    (F.min(value) if descending else F.max(value)).alias("_edge"))
-    v = F.col(value)
-    reaches = v >= F.col("_edge") if descending else v <= F.col("_edge")
-    keep = F.when(F.col("_nn") < n, F.lit(True)).otherwise(v.isNotNull() & reaches)
-    return df.crossJoin(F.broadcast(edge)).where(keep).drop("_nn", "_edge")
+    return df.withColumn("_rank", F.rank().over(Window.orderBy(order))).where(F.col("_rank") <= n).drop("_rank")
 
 
 # ---------------------------------------------------------------------------

@@ -257,7 +257,8 @@ def dimension_values(star: Star, attribute: str) -> DataFrame:
 
 @dataclass
 class Filters:
-    """Include and exclude lists per dimension attribute (exact text match)."""
+    """Include and exclude lists per dimension attribute (exact text match).
+    A NULL attribute is on no list: it fails an include and passes an exclude."""
 
     include: dict[str, list[str]] | None = None
     exclude: dict[str, list[str]] | None = None
@@ -270,12 +271,10 @@ class Filters:
         for attr in attributes:
             parts = []
             if self.include and attr in self.include:
-                parts.append(F.col(attr).isin(list(self.include[attr])))
+                parts.append(F.coalesce(F.col(attr).isin(list(self.include[attr])), F.lit(False)))
             if self.exclude and attr in self.exclude:
-                parts.append(~F.col(attr).isin(list(self.exclude[attr])))
+                parts.append(F.coalesce(~F.col(attr).isin(list(self.exclude[attr])), F.lit(True)))
             for p in parts:
-                # A NULL attribute fails every filter on it.
-                p = F.coalesce(p, F.lit(False))
                 cond = p if cond is None else cond & p
         return cond
 

@@ -44,8 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting wins. Only when
-    nothing is set (a local session) is a fresh local folder created and
-    registered, so reliable ``checkpoint()`` calls work everywhere.
+    nothing is set in a local session is a fresh local folder created and
+    registered. Executors of a cluster could not share it, so there the setting
+    is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="shelfwise-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

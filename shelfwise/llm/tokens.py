@@ -22,14 +22,15 @@ ID_BYTES = 4
 class ChunkEncoder(dict):
     """Chunk -> its ids as little-endian 32-bit integers, filled on demand.
 
-    ``most`` bounds the memory: a full table is emptied and filled anew.
+    ``most`` bounds the memory: a full table becomes the old one, from which
+    chunks that are still in use come back.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, most: int = 200_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.most = most
+        self.most, self.old = most, {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         plain = self._ids("a")
@@ -40,7 +41,11 @@ class ChunkEncoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= self.most:
+            self.old = dict(self)
             self.clear()
+        if (found := self.old.get(chunk)) is not None:
+            self[chunk] = found
+            return found
         if self.no_space and len(bare := chunk.lstrip(_LEADING)) < len(chunk):
             found = self[bare] if bare else b""
         elif chunk[-1] in ".," and chunk[-2:-1].isalpha():      # a border for every split pattern

@@ -32,35 +32,36 @@ def margin_change_pp(profit_cur: Column, revenue_cur: Column,
                   (F.coalesce(m_cur, F.lit(0.0)) - F.coalesce(m_prev, F.lit(0.0))) * 100.0)
 
 
-def _le_fraction(num: Column, den: Column, p: int, q: int) -> Column:
-    """Exactly num / den <= p / q (q > 0), false when den is 0 or anything NULL."""
-    return (F.when(den > 0, num * q <= den * p)
-             .when(den < 0, num * q >= den * p)
-             .otherwise(F.lit(False)))
+def _against(num: Column, den: Column, p: int, q: int) -> Column:
+    """The exact sign of num / den - p / q (q > 0); NULL when den is 0."""
+    return F.when(den != 0, F.signum(num * q - den * p) * F.signum(den))
+
+
+def revenue_change_against(current: Column, previous: Column, p: int, q: int = 100) -> Column:
+    """-1, 0 or 1: the relative change lies below, on or above p / q; NULL
+    when previous is 0."""
+    return _against(current - previous, previous, p, q)
+
+
+def margin_change_against(profit_cur: Column, revenue_cur: Column,
+                          profit_prev: Column, revenue_prev: Column, p: int, q: int = 100) -> Column:
+    """-1, 0 or 1: margin_current - margin_previous lies below, on or above
+    p / q. One missing margin counts as 0; NULL when both are missing."""
+    cur_ok, prev_ok = revenue_cur != 0, revenue_prev != 0
+    return (F.when(cur_ok & prev_ok, _against(profit_cur * revenue_prev - profit_prev * revenue_cur,
+                                              revenue_cur * revenue_prev, p, q))
+             .when(cur_ok, _against(profit_cur, revenue_cur, p, q))
+             .when(prev_ok, _against(-profit_prev, revenue_prev, p, q)))
 
 
 def revenue_drop_at_least(current: Column, previous: Column, p: int = -10, q: int = 100) -> Column:
     """Exactly (current - previous) / previous <= p / q; false when previous is 0."""
-    return F.coalesce(_le_fraction(current - previous, previous, p, q), F.lit(False))
+    return F.coalesce(revenue_change_against(current, previous, p, q) <= 0, F.lit(False))
 
 
 def margin_drop_at_least(profit_cur: Column, revenue_cur: Column,
                          profit_prev: Column, revenue_prev: Column,
                          p: int = -2, q: int = 100) -> Column:
-    """Exactly margin_current - margin_previous <= p / q (points x 100 <= p),
-    treating one missing margin as 0 and false when both are missing."""
-    cur_ok = revenue_cur != 0
-    prev_ok = revenue_prev != 0
-    # Both margins present: (pc*rp - pp*rc) / (rc*rp) <= p/q.
-    both = _le_fraction(profit_cur * revenue_prev - profit_prev * revenue_cur,
-                        revenue_cur * revenue_prev, p, q)
-    # Only the current margin: pc / rc <= p/q.
-    cur_only = _le_fraction(profit_cur, revenue_cur, p, q)
-    # Only the previous margin: -pp / rp <= p/q.
-    prev_only = _le_fraction(-profit_prev, revenue_prev, p, q)
-    return F.coalesce(
-        F.when(cur_ok & prev_ok, both)
-         .when(cur_ok, cur_only)
-         .when(prev_ok, prev_only)
-         .otherwise(F.lit(False)),
-        F.lit(False))
+    """Exactly margin_current - margin_previous <= p / q, false when both are missing."""
+    return F.coalesce(margin_change_against(profit_cur, revenue_cur, profit_prev, revenue_prev, p, q) <= 0,
+                      F.lit(False))

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import approx, conform, forecast, inventory, periods, profile, quality
-from shelfwise.operators import reports
-from shelfwise.operators.star import Filters, Silver, Star, date_spine as _date_spine
+from shelfwise.operators import (approx, attributes, conform, forecast, history, inventory, periods, profile,
+                                 quality, reports, transfers)
+from shelfwise.operators.star import Filters, Silver, Star, restricted, date_spine as _date_spine
 from shelfwise.operators.star import dimension_values as _dimension_values
-from shelfwise.plans import refresh
+from shelfwise.plans import publish, refresh
 from shelfwise.session import run_folder
 from shelfwise.sources import landing
 from shelfwise.sources.bronze import Bronze
@@ -276,54 +276,58 @@ def attention_history(spark, bronze_dir, days: int = 7):
     return reports.attention_history(_star(spark, bronze_dir), days)
 
 
-# -- stock --------------------------------------------------------------------------
+# -- stock: include and exclude lists on store and product attributes --------------
 
-def inventory_positions(spark, bronze_dir):
-    return inventory.inventory_positions(_star(spark, bronze_dir), "group")
+def _filtered_star(spark: SparkSession, bronze_dir: str, include=None, exclude=None) -> Star:
+    return restricted(_star(spark, bronze_dir), Filters(include, exclude))
 
 
-def inventory_positions_global(spark, bronze_dir):
-    return inventory.inventory_positions(_star(spark, bronze_dir), "global")
+def inventory_positions(spark, bronze_dir, include=None, exclude=None):
+    return inventory.inventory_positions(_filtered_star(spark, bronze_dir, include, exclude), "group")
 
 
-def supply_status_counts(spark, bronze_dir):
-    return inventory.supply_status_counts(_star(spark, bronze_dir))
+def inventory_positions_global(spark, bronze_dir, include=None, exclude=None):
+    return inventory.inventory_positions(_filtered_star(spark, bronze_dir, include, exclude), "global")
 
 
-def inventory_values_by_store(spark, bronze_dir):
-    return inventory.inventory_values_by_store(_star(spark, bronze_dir))
+def supply_status_counts(spark, bronze_dir, include=None, exclude=None):
+    return inventory.supply_status_counts(_filtered_star(spark, bronze_dir, include, exclude))
 
 
-def replenishment_risk_by_store(spark, bronze_dir):
-    return inventory.replenishment_risk_by_store(_star(spark, bronze_dir))
+def inventory_values_by_store(spark, bronze_dir, include=None, exclude=None):
+    return inventory.inventory_values_by_store(_filtered_star(spark, bronze_dir, include, exclude))
 
 
-def days_of_supply_by_category(spark, bronze_dir):
-    return inventory.days_of_supply_by_category(_star(spark, bronze_dir))
+def replenishment_risk_by_store(spark, bronze_dir, include=None, exclude=None):
+    return inventory.replenishment_risk_by_store(_filtered_star(spark, bronze_dir, include, exclude))
 
 
-def inventory_summary(spark, bronze_dir):
-    return inventory.inventory_summary(_star(spark, bronze_dir))
+def days_of_supply_by_category(spark, bronze_dir, include=None, exclude=None):
+    return inventory.days_of_supply_by_category(_filtered_star(spark, bronze_dir, include, exclude))
 
 
-def replenishment_alerts(spark, bronze_dir):
-    return reports.replenishment_alerts(_star(spark, bronze_dir))
+def inventory_summary(spark, bronze_dir, include=None, exclude=None):
+    return inventory.inventory_summary(_filtered_star(spark, bronze_dir, include, exclude))
 
 
-def replenishment_priorities(spark, bronze_dir):
-    return reports.replenishment_priorities(_star(spark, bronze_dir))
+def replenishment_alerts(spark, bronze_dir, include=None, exclude=None):
+    return reports.replenishment_alerts(_filtered_star(spark, bronze_dir, include, exclude))
 
 
-def overstock_positions(spark, bronze_dir):
-    return reports.overstock_positions(_star(spark, bronze_dir))
+def replenishment_priorities(spark, bronze_dir, include=None, exclude=None):
+    return reports.replenishment_priorities(_filtered_star(spark, bronze_dir, include, exclude))
 
 
-def inventory_exposure_by_store(spark, bronze_dir, n: int = 7):
-    return reports.inventory_exposure_by_store(_star(spark, bronze_dir), n)
+def overstock_positions(spark, bronze_dir, include=None, exclude=None):
+    return reports.overstock_positions(_filtered_star(spark, bronze_dir, include, exclude))
 
 
-def inventory_exposure_by_category(spark, bronze_dir, top_stores: int = 10):
-    return reports.inventory_exposure_by_category(_star(spark, bronze_dir), top_stores)
+def inventory_exposure_by_store(spark, bronze_dir, n: int = 7, include=None, exclude=None):
+    return reports.inventory_exposure_by_store(_filtered_star(spark, bronze_dir, include, exclude), n)
+
+
+def inventory_exposure_by_category(spark, bronze_dir, top_stores: int = 10, include=None, exclude=None):
+    return reports.inventory_exposure_by_category(_filtered_star(spark, bronze_dir, include, exclude), top_stores)
 
 
 def forecast_position_demand(spark, bronze_dir, as_of=None, horizon: int = 30):
@@ -344,6 +348,45 @@ def forecast_backtest(spark, bronze_dir, as_of=None, horizon: int = 30):
     return forecast.forecast_backtest(star, as_of, horizon)
 
 
+def stock_transfer_plan(spark, bronze_dir):
+    return transfers.stock_transfer_plan(_star(spark, bronze_dir))
+
+
+# -- any mix of attributes ----------------------------------------------------------
+
+def period_comparison_by_attributes(spark, bronze_dir, by=("store_city", "product_category"), include=None,
+                                    exclude=None, report_date=None, days: int = 7):
+    return attributes.period_comparison_by_attributes(_star(spark, bronze_dir), by, Filters(include, exclude),
+                                                      report_date, days)
+
+
+def sales_kpis_by_attributes(spark, bronze_dir, by=("product_category", "year_month"), include=None, exclude=None):
+    return attributes.sales_kpis_by_attributes(_star(spark, bronze_dir), by, Filters(include, exclude))
+
+
+def stock_by_attributes(spark, bronze_dir, by=("store_city", "product_category"), include=None, exclude=None):
+    return attributes.stock_by_attributes(_star(spark, bronze_dir), by, Filters(include, exclude))
+
+
+def available_filter_values(spark, bronze_dir, include=None, exclude=None):
+    """Without filters, the city of the lowest store id that has one is selected."""
+    star = _star(spark, bronze_dir)
+    if include is None and exclude is None:
+        city = star.dim_store.where("store_city is not null").agg(F.min_by("store_city", "store_id")).first()[0]
+        include = {} if city is None else {"store_city": [city]}
+    return attributes.available_filter_values(star, Filters(include, exclude))
+
+
+# -- looking back -------------------------------------------------------------------
+
+def comparable_store_growth(spark, bronze_dir):
+    return history.comparable_store_growth(_star(spark, bronze_dir))
+
+
+def revenue_restatements(spark, bronze_dir):
+    return history.revenue_restatements(conform_sales(spark, bronze_dir), build_dim_product(spark, bronze_dir))
+
+
 # -- approximate --------------------------------------------------------------------
 
 def approx_distinct_sales_by_store_month(spark, bronze_dir):
@@ -416,3 +459,11 @@ def refresh_all(spark, bronze_dir, silver_root: str | None = None,
     return refresh.refresh_all(_bronze(spark, bronze_dir),
                                LayerStore(spark, silver_root or run_folder(spark, "silver")),
                                LayerStore(spark, gold_root or run_folder(spark, "gold")))
+
+
+def publish_report_tables(spark, bronze_dir, gold_root: str | None = None, reports_root: str | None = None,
+                          report_date=None, days: int = 7) -> DataFrame:
+    return publish.publish_report_tables(_star(spark, bronze_dir),
+                                         LayerStore(spark, gold_root or run_folder(spark, "gold")),
+                                         LayerStore(spark, reports_root or run_folder(spark, "reports")),
+                                         report_date, days)

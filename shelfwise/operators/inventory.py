@@ -29,7 +29,7 @@ SUM_MONEY = "decimal(28,2)"
 POSITION_KEYS = ["store_id", "product_id"]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join on ``keys`` where NULL matches NULL, keeping one copy of the keys."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                      *[c for c in right.columns if c not in keys])
@@ -116,7 +116,7 @@ def position_stock(star: Star) -> DataFrame:
 def inventory_positions(star: Star, anchor: str = "group") -> DataFrame:
     """Every stock position with demand, days of supply, status and flags."""
     demand = recent_demand(daily_units(star), POSITION_KEYS, anchor)
-    pos = _null_safe_join(position_stock(star), demand, POSITION_KEYS, "left")
+    pos = null_safe_join(position_stock(star), demand, POSITION_KEYS, "left")
     stock, units = F.col("stock_on_hand"), F.col("recent_units")
     return pos.select(*POSITION_KEYS, stock, units,
                       (units.cast("double") / DEMAND_DAYS).alias("avg_daily_units"),
@@ -140,7 +140,7 @@ def assess_groups(star: Star, store_cols: list[str], product_cols: list[str],
                                  F.sum("inventory_retail_value").alias("inventory_retail_value"))
     daily = daily_units(star) if daily is None else daily
     demand = recent_demand(with_names(daily, star, store_cols, product_cols), by, anchor)
-    out = _null_safe_join(stock, demand, by, "left")
+    out = null_safe_join(stock, demand, by, "left")
     s, u = F.col("stock_on_hand"), F.col("recent_units")
     return out.select(*by, s, u, F.col("inventory_cost_value").cast(SUM_MONEY),
                       F.col("inventory_retail_value").cast(SUM_MONEY), *supply_columns(s, u))
@@ -166,7 +166,7 @@ def inventory_values_by_store(star: Star) -> DataFrame:
                  F.sum("inventory_retail_value").cast(SUM_MONEY).alias("inventory_retail_value")))
 
 
-def _flag_counts() -> list[Column]:
+def flag_counts() -> list[Column]:
     return [F.nullif(F.sum("replenishment_risk"), F.lit(0)).cast("bigint").alias("risk_positions"),
             F.coalesce(F.sum("overstock_flag"), F.lit(0)).cast("bigint").alias("overstock_positions")]
 
@@ -174,7 +174,7 @@ def _flag_counts() -> list[Column]:
 def replenishment_risk_by_store(star: Star) -> DataFrame:
     """Positions at risk (NULL when none) and overstocked (0 when none) per
     store, counted by store and product id."""
-    return inventory_positions(star, "group").groupBy("store_id").agg(*_flag_counts())
+    return inventory_positions(star, "group").groupBy("store_id").agg(*flag_counts())
 
 
 def inventory_summary(star: Star) -> DataFrame:
@@ -182,7 +182,7 @@ def inventory_summary(star: Star) -> DataFrame:
     values = star.fact_inventory_position.agg(
         F.sum("stock_on_hand").cast("bigint").alias("stock_on_hand"),
         F.sum("inventory_cost_value").cast(SUM_MONEY).alias("inventory_cost_value"))
-    flags = inventory_positions(star, "group").agg(*_flag_counts())
+    flags = inventory_positions(star, "group").agg(*flag_counts())
     return values.crossJoin(flags)
 
 

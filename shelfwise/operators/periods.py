@@ -6,10 +6,10 @@ both ends inclusive:
 * current  = [R - N + 1, R]
 * previous = [E - N + 1, E] with E = R - 7 when N = 1, else E = R - N.
 
-R defaults to the latest sale date. When R is given, the window bounds are
-literals and Catalyst pushes the date-key range into the fact scan. When R is
-derived from the data, it comes from a one-row aggregate that is attached to
-the facts with a broadcast of that single row.
+R defaults to the latest sale date; store comparisons and weekday averages take
+the latest date of the calendar that has a sale, so that a few sales dated after
+the calendar's end do not move their windows. A derived R is a scalar subquery,
+which Spark computes first: like a given date, it reaches the fact scan as a filter.
 
 Period sums are aggregated at the dimension-key grain first (store id,
 product id) and only then joined to the small dimension to reach names and
@@ -66,18 +66,21 @@ def latest_sale_date(sales: DataFrame) -> DataFrame:
         cal.date_from_key("_k").alias("_w_r"))
 
 
-def resolve_windows(star: Star, report_date: str | dt.date | None = None, days: int = 7,
-                    sales: DataFrame | None = None) -> Windows:
+def latest_calendar_sale(star: Star) -> Column:
+    """The latest date of the date dimension that has a sale."""
+    days = star.fact_sales.select("date_key").distinct()
+    return latest_sale_date(days.join(star.dim_date, "date_key", "left_semi")).scalar()
+
+
+def resolve_windows(star: Star, report_date: str | dt.date | Column | None = None,
+                    days: int = 7) -> Windows:
     """Resolve R (default: latest sale date) and N into window bounds."""
     if days not in ALLOWED_DAYS:
         raise ValueError(f"days must be one of {ALLOWED_DAYS}, got {days}")
-    if report_date is not None:
-        r = F.lit(str(report_date)).cast("date")
-        cs, ce, ps, pe = _bounds(r, days)
-        return Windows(days, r, cs, ce, ps, pe)
-    # A scalar subquery is computed first, so the window reaches the Parquet scan
-    # as a filter, like a literal date.
-    r = latest_sale_date(star.fact_sales if sales is None else sales).scalar()
+    if report_date is None:
+        r = latest_sale_date(star.fact_sales).scalar()
+    else:
+        r = report_date if isinstance(report_date, Column) else F.lit(str(report_date)).cast("date")
     return Windows(days, r, *_bounds(r, days))
 
 
@@ -110,7 +113,7 @@ MEASURES = ["revenue_current", "revenue_previous", "units_current", "units_previ
             "profit_current", "profit_previous"]
 
 
-def _period_sums(sales: DataFrame, w: Windows, keys: list[str]) -> DataFrame:
+def period_sums(sales: DataFrame, w: Windows, keys: list[str]) -> DataFrame:
     cur = F.col("sale_date").between(w.current_start, w.current_end)
     prev = F.col("sale_date").between(w.previous_start, w.previous_end)
     ranged = in_date_range(sales, w.previous_start, w.current_end)
@@ -165,10 +168,10 @@ def period_figures(star: Star, by: list[str], filters: Filters | None = None,
     w = resolve_windows(star, report_date, days)
     sales = slice_sales(star, filters)
     if not by:
-        sums = _period_sums(sales, w, [])
+        sums = period_sums(sales, w, [])
         return sums.select(*[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURES])
     members, keys = _members(star, by, filters, member_filter)
-    per_key = _period_sums(sales, w, keys)
+    per_key = period_sums(sales, w, keys)
     joined = members.join(per_key, keys, "left")
     grouped = joined.groupBy(*by).agg(*[F.sum(m).alias(m) for m in MEASURES],
                                       *(extra_aggs or []))
@@ -224,7 +227,9 @@ def period_comparison_total(star: Star, filters: Filters | None = None, report_d
 def period_comparison_by_store(star: Star, filters: Filters | None = None, report_date=None,
                                days: int = 7) -> DataFrame:
     """Per store id (stores without sales included) with the attention flag:
-    revenue down at least 10% or margin down at least 2 points."""
+    revenue down at least 10% or margin down at least 2 points. R defaults to
+    the latest calendar date with a sale."""
+    report_date = latest_calendar_sale(star) if report_date is None else report_date
     df = period_comparison(star, ["store_id"], filters, report_date, days,
                            extra_aggs=[F.min("store_name").alias("store_name")])
     return df.select("store_id", "store_name", *PERIOD_COLUMNS, "attention_flag")
@@ -233,6 +238,8 @@ def period_comparison_by_store(star: Star, filters: Filters | None = None, repor
 def stores_requiring_attention_count(star: Star, filters: Filters | None = None,
                                      report_date=None, days: int = 7) -> DataFrame:
     """Flagged stores counted by id (stores sharing a name count separately)."""
+    if report_date is None:
+        report_date = latest_sale_date(star.fact_sales).scalar()
     return (period_comparison_by_store(star, filters, report_date, days)
             .agg(F.count_if(F.col("attention_flag") == 1).cast("bigint")
                  .alias("stores_requiring_attention")))
@@ -434,7 +441,9 @@ def weekday_revenue_trend(star: Star, report_date=None, days: int = 7,
 def revenue_by_weekday(star: Star, report_date=None, days: int = 7,
                        filters: Filters | None = None) -> DataFrame:
     """Average daily revenue per weekday in the current and previous period,
-    over days that have sales (days without sales are skipped, not zero)."""
+    over days that have sales (days without sales are skipped, not zero). R
+    defaults to the latest calendar date with a sale."""
+    report_date = latest_calendar_sale(star) if report_date is None else report_date
     w = resolve_windows(star, report_date, days)
     sales = in_date_range(slice_sales(star, filters), w.previous_start, w.current_end)
     d = F.col("sale_date")

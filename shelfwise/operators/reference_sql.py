@@ -12,6 +12,10 @@ from __future__ import annotations
 from importlib import resources
 
 _PACKAGE = "shelfwise.operators"
+LATEST_SALE = "SELECT CAST(max(sale_date) AS DATE) FROM fact_sales"
+# Jobs whose default report date is the latest calendar date with a sale.
+BY_CALENDAR = ["period_comparison_by_store", "period_comparison_by_attributes", "change_bands", "store_scorecard",
+               "revenue_by_weekday"]
 
 
 def _read(name: str) -> str:
@@ -40,4 +44,7 @@ def sql_files(folder) -> dict[str, str]:
 
 def reference_sql() -> dict[str, str]:
     """Job name -> complete DuckDB SQL (prelude plus the job's SELECT)."""
-    return sql_files(resources.files(_PACKAGE).joinpath("sql"))
+    found = sql_files(resources.files(_PACKAGE).joinpath("sql"))
+    for name in BY_CALENDAR:
+        found[name] = found[name].replace(LATEST_SALE, f"{LATEST_SALE} WHERE date_key IN (SELECT date_key FROM dim_date)")
+    return found

@@ -95,9 +95,9 @@ def store_growth_vs_margin(star: Star, filters: Filters | None = None, report_da
                      "revenue_current", "margin_current", "units_change_pct", "store_city")
 
 
-def _band(x: Column, watch_floor: float) -> Column:
-    return (F.when(x >= 0, "up").when(x >= watch_floor, "watch")
-            .when(x.isNotNull(), "down"))
+def _band(against_zero: Column, against_floor: Column) -> Column:
+    return (F.when(against_zero >= 0, "up").when(against_floor >= 0, "watch")
+            .when(against_zero.isNotNull(), "down"))
 
 
 def _sign(x: Column) -> Column:
@@ -105,11 +105,15 @@ def _sign(x: Column) -> Column:
 
 
 def with_change_bands(df: DataFrame) -> DataFrame:
-    """Add the report's colour bands as labels; NULL stays NULL."""
+    """Add the report's colour bands as labels; NULL stays NULL. Bands are
+    judged on the exact sums: a fall of up to 5% of revenue, or up to one point
+    of margin, is still ``watch``."""
+    revenue = [F.col(c) for c in ("revenue_current", "revenue_previous")]
+    margin = [F.col(c) for c in ("profit_current", "revenue_current", "profit_previous", "revenue_previous")]
     return df.select(
         *df.columns,
-        _band(F.col("revenue_change_pct"), -0.05).alias("revenue_change_band"),
-        _band(F.col("margin_change_pp"), -1.0).alias("margin_band"),
+        _band(*[ratios.revenue_change_against(*revenue, p) for p in (0, -5)]).alias("revenue_change_band"),
+        _band(*[ratios.margin_change_against(*margin, p) for p in (0, -1)]).alias("margin_band"),
         _sign(F.col("revenue_change")).alias("revenue_change_sign"),
         _sign(F.col("units_change_pct")).alias("units_change_sign"))
 
@@ -190,7 +194,7 @@ def inventory_exposure_by_store(star: Star, n: int = 7) -> DataFrame:
     with stock, retail value, and risk and overstock position counts."""
     values = _store_exposure(star)
     flags = _flags_by(star, _categorised_positions(star), ["store_name"], [])
-    out = inv._null_safe_join(values, flags, ["store_name"], "left").select(
+    out = inv.null_safe_join(values, flags, ["store_name"], "left").select(
         "store_name", "inventory_cost_value", "stock_on_hand", "inventory_retail_value",
         "risk_positions", F.coalesce("overstock_positions", F.lit(0)).cast("bigint")
         .alias("overstock_positions"))

@@ -7,7 +7,7 @@ at the current product price and cost, so a rebuild reprices all history.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -185,10 +185,6 @@ GOLD_KEYS = {"dim_date": ["date_key"], "dim_product": ["product_id"], "dim_store
              "fact_sales": ["sale_id"], "fact_inventory_position": ["store_id", "product_id"]}
 
 
-def star_from_folder(spark: SparkSession, bronze_folder: str) -> Star:
-    return Star.from_bronze(Bronze(spark, bronze_folder))
-
-
 # ---------------------------------------------------------------------------
 # Date spine and filter values
 
@@ -231,10 +227,11 @@ def dimension_for(star: Star, attribute: str) -> DataFrame:
     raise ValueError(f"unknown attribute {attribute!r}")
 
 
-def dimension_values(star: Star, attribute: str) -> DataFrame:
+def dimension_values(star: Star, attribute: str, dim: DataFrame | None = None) -> DataFrame:
     """Distinct non-NULL values of one attribute in display order: months by
-    month number, weekdays Monday first, anything else by code point."""
-    dim = dimension_for(star, attribute)
+    month number, weekdays Monday first, anything else by code point. ``dim``
+    restricts the dimension rows that are looked at."""
+    dim = dimension_for(star, attribute) if dim is None else dim
     if attribute == "month_name":
         ordered = dim.groupBy("month_name").agg(F.min("month_number").alias("_o"))
         sort_key = [F.col("_o"), F.col("month_name")]
@@ -304,16 +301,21 @@ def slice_sales(star: Star, filters: Filters | None, sales: DataFrame | None = N
     return sales
 
 
-def slice_positions(star: Star, filters: Filters | None,
-                    positions: DataFrame | None = None) -> DataFrame:
-    """Inventory facts restricted by store and product filters; date filters
-    do not reach inventory."""
-    positions = star.fact_inventory_position if positions is None else positions
-    if not filters:
-        return positions
+def slice_members(star: Star, filters: Filters, facts: DataFrame) -> DataFrame:
+    """Facts of the stores and products that pass the filters; date filters
+    are not looked at."""
     for attrs, dim, key in ((STORE_ATTRIBUTES, star.dim_store, "store_id"),
                             (PRODUCT_ATTRIBUTES, star.dim_product, "product_id")):
         members = filters.members(dim, attrs)
         if members is not None:
-            positions = positions.join(members.select(key), key, "left_semi")
-    return positions
+            facts = facts.join(members.select(key), key, "left_semi")
+    return facts
+
+
+def restricted(star: Star, filters: Filters | None) -> Star:
+    """The star with both facts restricted by store and product filters: what
+    stock measures run on when a report is filtered."""
+    if not filters:
+        return star
+    return replace(star, fact_sales=slice_members(star, filters, star.fact_sales),
+                   fact_inventory_position=slice_members(star, filters, star.fact_inventory_position))

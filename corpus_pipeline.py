@@ -42,7 +42,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack the token ids of what is left into training sequences."""
     return jobs.pack_documents(docs)
 
 

@@ -54,17 +54,22 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_dedup.near_vectors(_table(spark, folder, "embeddings"), threshold=0.98)
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=0)
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Pack the token ids of documents into sequences of 1024. Only a checksum
-    of each piece's ids travels on; the piece says where its ids are."""
-    pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"), capacity=1024, end_id=0)
-    marked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(marked, capacity=1024)
+    """Training sequences of 1024 tokens: every piece of every document with its
+    token ids, its sequence and its offset there."""
+    return packing.pack(_pieces(docs), capacity=1024)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every piece of every document in a training sequence."""
-    return pack_documents(_table(spark, folder, "documents"))
+    """Place of every piece of every document in a training sequence. Only a
+    checksum of each piece's ids travels on; the piece says where its ids are."""
+    pieces = _pieces(_table(spark, folder, "documents"))
+    marked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(marked, capacity=1024)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ Menus, footers and boxes of a site are the same markup on page after page. Every
 element subtree is hashed, the hashes are counted per host over pages that
 differ, and subtrees that recur are deleted before the text is read. Elements
 that are never article text (scripts, forms, navigation, adverts, comments) are
-deleted by tag, role or class name, also on a host's only page.
+deleted by tag, role or class name, also on a host's only page, unless they hold
+the article itself.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_CLASSES = re.compile(r"""(?:^|\s)(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure "
@@ -36,11 +37,21 @@ ROOTS = {"article", "main"}
 # Elements whose recurrence marks a template; text blocks such as p or h1 are not among them.
 CONTAINERS = set("aside center details div dl figure footer form header nav ol section table ul".split())
 NEVER_TEXT = set("aside audio button canvas dialog footer form head menu nav object video".split())
+ASIDES = NEVER_TEXT - {"form"}
+# Whole class names, ids and roles; "_" counts as "-".
 NEVER_TEXT_NAMES = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice "
     "pagination popup promo promoted reactions related replies respond search share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split())
+    "sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-wrapper adsbygoogle comment-form comment-list comments-area comments-section "
+    "cookie-banner cookie-bar cookie-consent cookie-notice main-menu main-nav main-navigation nav-bar nav-menu "
+    "newsletter-signup related-articles related-content related-posts search-bar search-box search-form share-bar "
+    "share-buttons share-links side-bar site-footer site-nav site-navigation social-buttons social-icons "
+    "social-links social-media social-share".split())
+HEADER_NAMES = {"header", "page-header", "site-header"}
+# Parts of an article whose id is an anchor, made from their own heading.
+ANCHORED = set("h1 h2 h3 h4 h5 h6 section".split())
 # What a start tag closes when it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -50,8 +61,9 @@ def _never_text(tag: str, attributes: str, in_root: bool) -> bool:
         return True
     if not attributes or tag in ROOTS or tag in ("html", "body"):
         return False
-    names = {w for m in _NAMES.finditer(attributes) for w in _WORDS.findall((m[1] or m[2] or m[3] or "").lower())}
-    return bool(names & NEVER_TEXT_NAMES) or "header" in names and not in_root or bool(_HIDDEN.search(attributes))
+    found = (_CLASSES if in_root and tag in ANCHORED else _NAMES).finditer(attributes)
+    names = {w for m in found for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
+    return bool(names & NEVER_TEXT_NAMES or not in_root and names & HEADER_NAMES or _HIDDEN.search(attributes))
 
 
 def elements(page: str) -> tuple[list[list], list[tuple[int, int, int, str]]]:
@@ -93,12 +105,19 @@ def elements(page: str) -> tuple[list[list], list[tuple[int, int, int, str]]]:
                 node = nodes[node][1]
             if node and nodes[node][0] in closes:
                 close(nodes[node][1], m.start())
-        nodes.append([tag, here, m.start(), len(page), nodes[here][4] or _never_text(tag, m[4], root > 0)])
+        if tag in ROOTS and not root:         # what holds the article stays, unless its tag says that it is an aside
+            node = here
+            while node:
+                nodes[node][4] = nodes[node][4] and nodes[node][0] in ASIDES
+                node = nodes[node][1]
+        nodes.append([tag, here, m.start(), len(page), _never_text(tag, m[4], root > 0)])
         here = len(nodes) - 1
         root += tag in ROOTS
         before = tag if tag in BLOCKS or tag in ("td", "th") else before
     if at < len(page):
         texts.append((here, at, len(page), before))
+    for node in nodes[1:]:
+        node[4] = node[4] or nodes[node[1]][4]
     return nodes, texts
 
 

@@ -278,6 +278,20 @@ def test_main_text():
         assert html_text.main_text(broken) == ("plain text" if broken == "plain  text" else html_text.main_text(broken))
 
 
+def test_names_that_only_contain_a_listed_word_are_text():
+    assert html_text.main_text(
+        """<div class="layout with-sidebar"><article><h2 id="social-history">Social history</h2><section id="search">
+        <p>How search works</p></section><div class="share-buttons">Share</div><p class="notice-of-death">He died.</p>
+        </article></div>""") == "Social history\n\nHow search works\n\nHe died."
+
+
+def test_what_holds_the_article_is_never_dropped():
+    for outer in ('div class="social"', 'div id=search', "form", "div hidden"):
+        page = f"<{outer}><p>Before</p><main><p>Text</p><div class=comments><article>Reader</article></div></main></{outer.split()[0]}>"
+        assert html_text.main_text(page) == "Text"
+    assert html_text.main_text("<main>Text</main><aside><article>Teaser</article></aside>") == "Text"
+
+
 def test_templates_are_removed_by_host(spark):
     page = "<body><div class=x1>Same words everywhere</div><div class=x2><p>Text number {n}</p></div></body>"
     rows = [(i, f"https://h.example/{i}", page.format(n=i)) for i in range(8)] + [

@@ -7,6 +7,8 @@ share a group have their full text read and hashed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,32 +16,33 @@ from shelfwise.llm.shared import one_space, stored
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     prefix_chars: int = 96) -> DataFrame:
-    """Per row: the id, keep_id (smallest id among equal texts), group_size, kept.
+                     prefix_chars: int = 96, carry: Sequence[str] = ()) -> DataFrame:
+    """Per row: the id, keep_id (smallest id among equal texts), group_size,
+    kept, and the columns named in ``carry``.
 
     Texts are equal when identical after every run of white space became one
     space. A null text counts as empty, so null and empty texts are equal.
-    Rows that repeat both id and text count in group_size and share one
-    decision. An empty table gives an empty result.
+    Exactly one row of each group is kept, also when ids are null or repeated;
+    a row with an id goes before one without. An empty table gives an empty
+    result.
     """
-    texts = docs.select(F.col(id_col).alias("id"), one_space(F.col(text_col)).alias("text"))
-    heads = stored(texts.select("id", F.octet_length("text").alias("size"),
-                                F.xxhash64(F.substring("text", 1, prefix_chars)).alias("head")), "text-heads")
-    sizes = heads.groupBy("size").count().where("count > 1").select("size")
-    shared = (heads.join(sizes, "size", "left_semi").groupBy("size", "head").count()
-              .where("count > 1").select("size", "head"))
-    open_ids = heads.join(shared, ["size", "head"], "left_semi").select("id").distinct()
-    full = stored(texts.join(open_ids, texts["id"].eqNullSafe(open_ids["id"]), "left_semi")
-                  .select("id", F.octet_length("text").alias("size"),
-                          F.xxhash64(F.substring("text", 1, prefix_chars)).alias("head"),
-                          F.sha2("text", 256).alias("hash")), "text-hashes")
-    groups = (full.groupBy("hash").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
-    found = (full.join(groups, "hash").groupBy(F.col("id").alias("_id"), "size", "head")
-             .agg(F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")))
-    out = heads.join(found, F.col("id").eqNullSafe(F.col("_id")) & (heads["size"] == found["size"])
-                     & (heads["head"] == found["head"]), "left")
-    keep = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
-    return out.select(F.col("id").alias(id_col), keep.alias("keep_id"),
-                      F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
-                      keep.eqNullSafe(F.col("id")).alias("kept"))
+    text = one_space(F.col(text_col))
+    rows = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), *carry).select(
+        "_id", F.octet_length("_text").alias("_size"), F.xxhash64(F.substring("_text", 1, prefix_chars)).alias("_head"),
+        "_text", *carry)
+    heads = stored(rows.drop("_text"), "text-heads")
+    sizes = heads.groupBy("_size").count().where("count > 1").select("_size")
+    shared = stored(heads.join(sizes, "_size", "left_semi").groupBy("_size", "_head").count()
+                    .where("count > 1").select("_size", "_head"), "shared-heads")
+    # Row numbers are fixed once written.
+    full = stored(rows.join(shared, ["_size", "_head"], "left_semi")
+                  .select("_id", F.sha2("_text", 256).alias("_hash"), F.monotonically_increasing_id().alias("_row"), *carry),
+                  "text-hashes")
+    first = F.min(F.struct(F.col("_id").isNull().alias("none"), F.col("_id").alias("id"), F.col("_row").alias("row")))
+    groups = full.groupBy("_hash").agg(first.alias("_first"), F.count("*").alias("_n"))
+    alone = heads.join(shared, ["_size", "_head"], "left_anti").select(
+        F.col("_id").alias(id_col), F.col("_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"),
+        F.lit(True).alias("kept"), *carry)
+    return alone.unionByName(full.join(groups, "_hash").select(
+        F.col("_id").alias(id_col), F.col("_first.id").alias("keep_id"), F.col("_n").alias("group_size"),
+        (F.col("_row") == F.col("_first.row")).alias("kept"), *carry))

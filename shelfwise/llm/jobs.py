@@ -93,9 +93,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duplicates: which row of each group of equal texts stays."""
-    docs = _table(spark, folder, "documents")
-    digests = docs.select("doc_id", F.sha2(one_space(F.col("text")), 256).alias("text_sha256"))
-    return exact_dedup.duplicate_groups(docs).join(digests, "doc_id")
+    docs = _table(spark, folder, "documents").withColumn("text_sha256", F.sha2(one_space(F.col("text")), 256))
+    return exact_dedup.duplicate_groups(docs, carry=["text_sha256"])
 
 
 def token_store(spark: SparkSession, folder: str) -> DataFrame:

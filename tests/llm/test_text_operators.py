@@ -13,8 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (components, embedding_dedup, exact_dedup, html_text, language, mixing, packing, simhash,
-                           substring_dedup, token_files, toxicity)
+from shelfwise.llm import (components, embedding_dedup, exact_dedup, html_text, jobs, language, mixing, packing,
+                           simhash, substring_dedup, token_files, toxicity)
 
 SCHEMA = "doc_id bigint, text string, source string, id string, size string, slot string"
 ODD = [None, "", " \n ", "word", "a  b", "a\tb", " a b", "é ü 漢字 word", "x" * 30_000, "one two three\n" * 900]
@@ -71,6 +71,20 @@ def test_exact_duplicates(docs, texts, empty):
     assert exact_dedup.duplicate_groups(empty).count() == 0
     twice = exact_dedup.duplicate_groups(docs.unionByName(docs)).collect()
     assert len(twice) == 2 * len(texts) and all(r["group_size"] >= 2 for r in twice)
+    assert sum(r["kept"] for r in twice) == len(set(same))
+
+
+def test_exact_duplicates_with_missing_and_repeated_ids(spark, tmp_path):
+    long = "the same long beginning " * 9
+    rows = [(None, "one"), (None, "one"), (None, "two"), (7, "one"), (7, long + "a"), (7, long + "b"), (7, long + "b"), (8, "alone")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = jobs.duplicate_documents(spark, str(tmp_path)).collect()
+    digest = {t: hashlib.sha256(t.encode()).hexdigest() for _, t in rows}
+    assert sorted((r["text_sha256"], str(r["doc_id"])) for r in got) == sorted((digest[t], str(i)) for i, t in rows)
+    kept = {r["text_sha256"]: (r["doc_id"], r["keep_id"], r["group_size"]) for r in got if r["kept"]}
+    assert kept == {digest[t]: x for t, x in {"one": (7, 7, 3), "two": (None, None, 1), long + "a": (7, 7, 1),
+                                              long + "b": (7, 7, 2), "alone": (8, 8, 1)}.items()}
+    assert sum(r["kept"] for r in got) == len(digest)
 
 
 def test_near_duplicate_fingerprints(docs, texts, empty):

@@ -20,24 +20,36 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.where(found != language.UNDETERMINED) if profiles else docs
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number per row, by which a stage decides and
+    joins: ids can be missing or repeated."""
+    return stored(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    kept = exact_dedup.duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    kept = exact_dedup.duplicate_groups(rows, carry=["_number"]).where("kept").select("_number")
+    return rows.join(kept, "_number", "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of similar texts."""
-    kept = simhash.near_duplicates(docs, shingle_words=3, reach=2).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each group of similar texts: the one with the
+    smallest id, if any has an id."""
+    rows = numbered(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("_number").alias("number"))
+    groups = simhash.near_duplicates(rows.withColumn("_key", key), shingle_words=3, reach=2, id_col="_key")
+    kept = groups.where("_key.number = component_id.number").select(F.col("_key.number").alias("_number"))
+    return rows.join(kept, "_number", "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents as the mix of their sources asks. A
     document that the mix takes in part is rounded to whole copies."""
-    _, taken = mixing.mix_sources(docs)
-    copies = taken.select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"))
-    return (docs.join(copies.where("_copies > 0"), "doc_id")
+    rows = numbered(docs)
+    _, taken = mixing.mix_sources(rows, id_col="_number", shuffle_by=["doc_id", "text"])
+    copies = taken.select("_number", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"))
+    return (rows.join(copies.where("_copies > 0"), "_number")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
 
 

@@ -69,7 +69,7 @@ def _running(df: DataFrame, key: str, run: Column, order: list[str], value: Colu
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 block: int = 256, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+                source_col: str = "source", shuffle_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The mix, and its per-document sums.
 
     First frame, one row per stretch of words: slot (position in the mix), the
@@ -80,9 +80,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     A null text has size 0 and a null source is a source of its own. A mix
     without any words is empty. Rows repeating an id are summed with it in the
     first frame's terms and each shows the joint ``taken``; ids should be unique.
+    Documents are shuffled by a hash of the columns ``shuffle_by``, or of the id.
     """
     sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "document-sizes")
+                               word_count(F.col(text_col)).alias("size"),
+                               F.xxhash64(F.lit(seed), *(shuffle_by or [id_col])).alias("_h")), "document-sizes")
     sources = stored(source_targets(sized, weights, share, most), "source-targets")
     rows = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop(sources["source"])
     n_docs, (total, n_sources) = sized.count(), sources.agg(F.sum("target"), F.count("*")).first()
@@ -107,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     slots = slots.unionByName(late)
 
     # Documents on their source's line, once per lap, cut at block borders.
-    shuffled = rows.where("size > 0").withColumn("_h", F.xxhash64(F.lit(seed), "id"))
+    shuffled = rows.where("size > 0")
     line = _running(shuffled, "k", F.pmod(F.col("_h"), F.lit(n_docs // ROWS_PER_RUN + 1)), ["_h", "id"], F.col("size"), "at")
     laps = (line.withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))))
             .withColumn("at", F.col("at") + F.col("lap") * F.col("source_size"))

@@ -18,3 +18,17 @@ def test_packed_sequences_hold_the_token_ids(spark):
     for i, t in enumerate(texts):
         ids = np.frombuffer(b"".join(p["ids"] for p in pieces if p["doc_id"] == i), "<u4").tolist()
         assert ids == tokenizer.encode(t or "", add_special_tokens=False).ids + [0]
+
+
+def test_stages_with_missing_and_repeated_ids(spark):
+    same, near = "one two three four five six", "ONE two three four five six"
+    other, last = "quite another text of eight words in all", "and a last one that nobody has written before"
+    rows = [(None, same), (5, same), (5, same), (5, near), (None, other), (None, other), (5, last)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], SCHEMA)
+    read = lambda df: sorted((str(r["doc_id"]), r["text"]) for r in df.collect())
+    once = pipeline.without_copies(spark, docs, "")
+    assert read(once) == sorted([("5", same), ("5", near), ("None", other), ("5", last)])
+    apart = read(pipeline.without_near_copies(spark, docs, ""))
+    assert len(apart) == 3 and {(i, t.lower()) for i, t in apart} == {("5", same), ("None", other), ("5", last)}
+    equal = spark.createDataFrame([(i, other, "a") for i in (5, 5, None, None)], SCHEMA)
+    assert len(read(pipeline.mixed_sources(spark, equal, ""))) in (6, 7)       # one and a half times four documents

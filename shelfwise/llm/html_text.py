@@ -2,7 +2,9 @@
 
 Menus, footers and boxes of a site are the same markup on page after page. Every
 element subtree is hashed, the hashes are counted per host over pages that
-differ, and subtrees that recur are deleted before the text is read. Elements
+differ, and subtrees that recur on a good share of them are deleted before the
+text is read. An article that appears under several headlines recurs too, so
+what holds most of an article is kept. Elements
 that are never article text (scripts, forms, navigation, adverts, comments) are
 deleted by tag, role or class name, also on a host's only page, unless they hold
 the article itself.
@@ -12,7 +14,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -130,19 +133,40 @@ def subtree_hashes(page: str) -> dict[int, int]:
             for i, n in enumerate(nodes) if n[0] in CONTAINERS and not n[4]}
 
 
-def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
+def _drop(page: str, nodes: list[list], texts: list[tuple[int, int, int, str]], rooted: list[bool],
+          found: dict[int, int]) -> None:
+    """Delete the recurring subtrees ``found`` (node -> pages that hold it).
+
+    Inside an article the most common go first, and those equally common go
+    together or, when they hold most of the article text that is left, stay.
+    """
+    groups = defaultdict(set)
+    for i, count in found.items():
+        groups[rooted[i], count].add(i)
+    for inside, count in sorted(groups, reverse=True):
+        gone = [False] * len(nodes)
+        for i, node in enumerate(nodes[1:], 1):
+            gone[i] = gone[node[1]] or i in groups[inside, count]
+        if inside:
+            left = [(gone[i], len("".join(page[start:end].split()))) for i, start, end, _ in texts if rooted[i] and not nodes[i][4]]
+            if 2 * sum(n for g, n in left if g) > sum(n for _, n in left):
+                continue
+        for node, g in zip(nodes, gone, strict=True):
+            node[4] = node[4] or g
+
+
+def main_text(page: str | None, templates: Mapping[int, int] | None = None) -> str:
     """The article text: white space inside a block is one space, blocks are
-    joined by an empty line. ``templates`` holds hashes of subtrees to delete."""
+    joined by an empty line. ``templates`` holds hashes of subtrees to delete,
+    each with the number of pages that hold it."""
     if not page:
         return ""
     nodes, texts = elements(page)
-    if templates:
-        for i, h in subtree_hashes(page).items():
-            nodes[i][4] = nodes[i][4] or h in templates
     rooted = [False] * len(nodes)
-    for i, (tag, parent, _, _, dropped) in enumerate(nodes[1:], 1):
-        nodes[i][4] = dropped or nodes[parent][4]
+    for i, (tag, parent, *_) in enumerate(nodes[1:], 1):
         rooted[i] = rooted[parent] or tag in ROOTS
+    if templates:
+        _drop(page, nodes, texts, rooted, {i: templates[h] for i, h in subtree_hashes(page).items() if h in templates})
     whole = not any(r and not n[4] for r, n in zip(rooted, nodes, strict=True))
     blocks, last = [], -2
     for node, start, end, before in texts:
@@ -161,11 +185,12 @@ def main_text(page: str | None, templates: frozenset[int] = frozenset()) -> str:
 
 
 def extract_text(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id", url_col: str = "url",
-                 html_col: str = "html") -> DataFrame:
+                 html_col: str = "html", min_share: float = 0.1) -> DataFrame:
     """Per row: the id, url and text of the page (empty if there is none).
 
     A subtree is template when at least ``min_pages`` pages of its host with
-    different article text hold it. Pages without a url form a host of their
+    different article text hold it, and more than ``min_share`` of all those of
+    the host. Pages without a url form a host of their
     own. Repeated rows give the same text each.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
@@ -184,16 +209,19 @@ def extract_text(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id",
                  pa.array([list(set(subtree_hashes(p).values())) for p in found], pa.list_(pa.int64()))],
                 names=["id", "host", "article", "trees"])
 
-    trees = stored(rows.select("id", host.alias("host"), "html").mapInArrow(
-        hashed, f"id {kind}, host string, article bigint, trees array<bigint>")
-        .select("id", "host", "article", F.explode("trees").alias("tree")), "page-subtrees")
-    recurring = (trees.select("host", "tree", "article").distinct().groupBy("host", "tree").count()
-                 .where(F.col("count") >= min_pages).select("host", "tree"))
-    templates = trees.join(recurring, ["host", "tree"]).groupBy("id").agg(F.collect_set("tree").alias("templates"))
+    seen = stored(rows.select("id", host.alias("host"), "html").mapInArrow(
+        hashed, f"id {kind}, host string, article bigint, trees array<bigint>"), "page-subtrees")
+    trees = seen.select("id", "host", "article", F.explode("trees").alias("tree"))
+    hosts = seen.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    recurring = (trees.select("host", "tree", "article").distinct().groupBy("host", "tree").agg(F.count("*").alias("n"))
+                 .where(F.col("n") >= min_pages).join(hosts, "host").where(F.col("n") > min_share * F.col("pages"))
+                 .select("host", "tree", "n"))
+    templates = trees.join(recurring, ["host", "tree"]).groupBy("id").agg(F.collect_set(F.struct("tree", "n")).alias("templates"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = [main_text(p.as_py(), frozenset(t.as_py() or ())) for p, t in zip(batch.column(2), batch.column(3), strict=True)]
+            text = [main_text(p.as_py(), {x["tree"]: x["n"] for x in t.as_py() or ()})
+                    for p, t in zip(batch.column(2), batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(text, pa.string())],
                                              names=[id_col, url_col, "text"])
 

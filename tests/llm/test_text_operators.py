@@ -316,6 +316,26 @@ def test_templates_are_removed_by_host(spark):
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
+def test_article_text_that_recurs_is_no_template(spark):
+    """One report under five headlines, a list that five of many articles share, and a box on all pages."""
+    box = "<div class=x1>Read our letter</div>"
+    report = f"<div><p>A long report that was printed more than once.</p><section>Its second part.</section>{box}</div>"
+    parts = "<section>The first half of a report.</section><section>The second half of a report.</section>"
+    listed = "<ul><li>Flour<li>Salt</ul>"
+
+    def page(i, host):
+        body = {"small": report if i < 5 else box, "parts": (parts if i < 5 else "") + box,
+                "large": (listed if i < 5 else "") + box}[host]
+        return f"<body><article><h1>Headline {i}</h1><p>Some words on matter {i}.</p>{body}</article></body>"
+    rows = [(f"{host} {i}", f"https://{host}.example/{i}", page(i, host)) for host, n in (("small", 12), ("parts", 12), ("large", 60)) for i in range(n)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    more = {"small": "\n\nA long report that was printed more than once.\n\nIts second part.",
+            "parts": "\n\nThe first half of a report.\n\nThe second half of a report.", "large": "\n\nFlour\n\nSalt"}
+    for key, text in got.items():
+        host, i = key.split()
+        assert text == f"Headline {i}\n\nSome words on matter {i}." + (more[host] if int(i) < 5 else "")
+
+
 def test_kept_text_digest_is_stable(docs):
     one = substring_dedup.remove_repeats(docs.where("doc_id = 4")).first()
     assert hashlib.sha256(one["text"].encode()).hexdigest() == hashlib.sha256(b"a b").hexdigest()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import exact_dedup, jobs, language, mixing, simhash
-from shelfwise.llm.shared import stored
+from shelfwise.llm.shared import first_words, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,13 +44,16 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents as the mix of their sources asks. A
-    document that the mix takes in part is rounded to whole copies."""
+    """Repeat or leave out documents as the mix of their sources asks. Of a
+    document that the mix takes in part, the words from its start are kept."""
     rows = numbered(docs)
     _, taken = mixing.mix_sources(rows, id_col="_number", shuffle_by=["doc_id", "text"])
-    copies = taken.select("_number", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies"))
-    return (rows.join(copies.where("_copies > 0"), "_number")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    # One copy for every time that the mix starts the document; only the last can be cut short.
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("taken") - 1, F.col("size"))
+    copies = taken.where("taken > 0").select("_number", "size", "taken", F.explode(starts).alias("_before"))
+    copies = copies.select("_number", F.col("size").alias("_size"), (F.col("taken") - F.col("_before")).alias("_left"))
+    text = F.when(F.col("_left") < F.col("_size"), first_words(F.col("text"), F.col("_left"))).otherwise(F.col("text"))
+    return rows.join(copies, "_number").withColumn("text", text).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

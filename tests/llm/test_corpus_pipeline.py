@@ -31,4 +31,15 @@ def test_stages_with_missing_and_repeated_ids(spark):
     apart = read(pipeline.without_near_copies(spark, docs, ""))
     assert len(apart) == 3 and {(i, t.lower()) for i, t in apart} == {("5", same), ("None", other), ("5", last)}
     equal = spark.createDataFrame([(i, other, "a") for i in (5, 5, None, None)], SCHEMA)
-    assert len(read(pipeline.mixed_sources(spark, equal, ""))) in (6, 7)       # one and a half times four documents
+    mixed = read(pipeline.mixed_sources(spark, equal, ""))
+    assert sum(len(t.split()) for _, t in mixed) == 1.5 * 4 * len(other.split())
+
+
+def test_mix_takes_part_of_a_document(spark):
+    long, small = " ".join(f"word{i}\n" for i in range(1000)), "a few more words"
+    docs = spark.createDataFrame([(1, long, "b"), (2, small, "a"), (3, None, "a")], SCHEMA)
+    got = [(r["doc_id"], r["text"]) for r in pipeline.mixed_sources(spark, docs, "").collect()]
+    texts = sorted((t for i, t in got if i == 1), key=len)
+    n_words = 1506 - 2 * 4                                   # of 1.5 * 1004 words; source a is full at twice its 4
+    assert [len(t.split()) for t in texts] == [n_words - 1000, 1000]
+    assert texts[1] == long and long.startswith(texts[0]) and [x for x in got if x[0] != 1] == [(2, small)] * 2

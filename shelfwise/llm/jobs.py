@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (embedding_dedup, exact_dedup, html_text, language, mixing, packing, simhash,
-                           substring_dedup, token_files, toxicity)
+from shelfwise.llm import (alignment, embedding_dedup, exact_dedup, html_text, language, mixing, packing, periodic,
+                           simhash, substring_dedup, suffix_dedup, token_files, toxicity)
 from shelfwise.llm.shared import one_space
 from shelfwise.session import run_folder
 
@@ -102,3 +102,27 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     shards = token_files.write_token_files(docs, _tokenizer("word_bpe_49k.json"), run_folder(spark, "token-files"), end_id=1)
     return token_files.read_token_files(shards, docs.schema["doc_id"].dataType.simpleString())
+
+
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because 50 in a row also start in an earlier one."""
+    kept = suffix_dedup.remove_copied_bytes(_table(spark, folder, "documents"), width=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: how many, the strongest one, and
+    checksums of all runs and of the text without the repetitions."""
+    found = periodic.collapse_runs(docs, least=24, times=3)
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    aligned = alignment.align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                     _tokenizer("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

@@ -19,7 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfwise.llm.shared import stored
-from shelfwise.llm.tokens import ID_BYTES, chunk_encoder
+from shelfwise.llm.tokens import ID_BYTES, text_encoder
 
 PLACES = "length int, first bigint, last bigint, sequence bigint, offset bigint"
 
@@ -37,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         for batch in batches:
             owner, start, ids, total = [], [], [], []
             for row, text in enumerate(batch.column(1)):

@@ -28,7 +28,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfwise.llm.shared import stored
-from shelfwise.llm.tokens import chunk_encoder
+from shelfwise.llm.tokens import text_encoder
 
 MARK = b"TOKIDS01"
 SHARDS = "shard int, file string, documents bigint, ids bigint"
@@ -106,10 +106,11 @@ class ShardWriter:
         store.create_dir(inner.rsplit("/", 1)[0], recursive=True)
         self.out, self.id_bytes, self.keys, self.lengths = store.open_output_stream(inner), id_bytes, [], []
 
-    def add(self, key, ids: np.ndarray) -> None:
-        self.out.write(ids.astype(f"<u{self.id_bytes}").tobytes())
+    def add(self, key, ids: bytes) -> None:
+        """Append a document: its ids as little-endian integers of ``id_bytes``."""
+        self.out.write(ids)
         self.keys.append(key)
-        self.lengths.append(len(ids))
+        self.lengths.append(len(ids) // self.id_bytes)
 
     def close(self, key_type: pa.DataType) -> None:
         hashes = key_hashes(self.keys)
@@ -181,22 +182,35 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     finished tasks are in the list, so a lost executor leaves no half file in
     use. An empty table gives an empty list.
     """
-    n = -(-docs.count() // documents_per_shard) or 1
-    rows = (docs.select(F.col(id_col).alias("key"), F.col(text_col).cast("string").alias("text"))
-            .repartitionByRange(n, "key").sortWithinPartitions("key")
-            .select(F.spark_partition_id().alias("shard"), "key", "text"))
+    kind = docs.schema[id_col].dataType.simpleString()
+    id_bytes = 2 if text_encoder(tokenizer_file).tokenizer.get_vocab_size() <= 1 << 16 else 4
+    end = np.array([end_id], f"<u{id_bytes}").tobytes()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(tokenizer_file)
+        for batch in batches:
+            ids = (np.frombuffer(encoder.encode(text.as_py()), "<u4") for text in batch.column(1))
+            ids = pa.array([i.astype(f"<u{id_bytes}").tobytes() + end for i in ids], pa.binary())
+            yield pa.record_batch([batch.column(0), ids], ["key", "ids"])
+
+    # Encoded where the texts lie; only the ids, much smaller, are put in order.
+    encoded = stored(docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(encode, f"key {kind}, ids binary"),
+                     "encoded-texts")
+    n = -(-encoded.count() // documents_per_shard) or 1
+    rows = (encoded.repartitionByRange(n, "key").sortWithinPartitions("key")
+            .select(F.spark_partition_id().alias("shard"), "key", "ids"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = None, None
+        writer = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder, shard = chunk_encoder(tokenizer_file), batch.column(0)[0].as_py()
+                shard = batch.column(0)[0].as_py()
                 path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex[:8]}.ids"
-                writer = ShardWriter(path, 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4)
-            for key, text in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-                writer.add(key, np.append(np.frombuffer(encoder.encode(text.as_py()), "<u4"), np.uint32(end_id)))
+                writer = ShardWriter(path, id_bytes)
+            for key, ids in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
+                writer.add(key, ids.as_py())
             kind = batch.column(1).type
         if writer:
             writer.close(kind)

@@ -16,7 +16,7 @@ from shelfwise.operators import (approx, attributes, conform, forecast, history,
                                  quality, reports, transfers)
 from shelfwise.operators.star import Filters, Silver, Star, restricted, date_spine as _date_spine
 from shelfwise.operators.star import dimension_values as _dimension_values
-from shelfwise.plans import publish, refresh
+from shelfwise.plans import publish, quarantine, refresh
 from shelfwise.session import run_folder
 from shelfwise.sources import landing
 from shelfwise.sources.bronze import Bronze
@@ -461,6 +461,14 @@ def refresh_all(spark, bronze_dir, silver_root: str | None = None,
                                LayerStore(spark, gold_root or run_folder(spark, "gold")))
 
 
+def quarantined_refresh(spark, bronze_dir, silver_root: str | None = None, gold_root: str | None = None,
+                        quarantine_root: str | None = None) -> DataFrame:
+    return quarantine.quarantined_refresh(_silver(spark, bronze_dir),
+                                          LayerStore(spark, silver_root or run_folder(spark, "silver")),
+                                          LayerStore(spark, gold_root or run_folder(spark, "gold")),
+                                          LayerStore(spark, quarantine_root or run_folder(spark, "quarantine")))
+
+
 def publish_report_tables(spark, bronze_dir, gold_root: str | None = None, reports_root: str | None = None,
                           report_date=None, days: int = 7) -> DataFrame:
     return publish.publish_report_tables(_star(spark, bronze_dir),

@@ -8,8 +8,9 @@ both ends inclusive:
 
 R defaults to the latest sale date; store comparisons and weekday averages take
 the latest date of the calendar that has a sale, so that a few sales dated after
-the calendar's end do not move their windows. A derived R is a scalar subquery,
-which Spark computes first: like a given date, it reaches the fact scan as a filter.
+the calendar's end do not move their windows. A derived R is looked up first, from
+one column of the sales. From then on it is a plain date, and like a given one it
+reaches the fact scan as a filter.
 
 Period sums are aggregated at the dimension-key grain first (store id,
 product id) and only then joined to the small dimension to reach names and
@@ -66,10 +67,15 @@ def latest_sale_date(sales: DataFrame) -> DataFrame:
         cal.date_from_key("_k").alias("_w_r"))
 
 
+def latest_sale(star: Star) -> Column:
+    """The latest sale date as a plain value; null without dated sales."""
+    return F.lit(latest_sale_date(star.fact_sales).first()[0]).cast("date")
+
+
 def latest_calendar_sale(star: Star) -> Column:
-    """The latest date of the date dimension that has a sale."""
+    """The latest date of the date dimension that has a sale, as a plain value."""
     days = star.fact_sales.select("date_key").distinct()
-    return latest_sale_date(days.join(star.dim_date, "date_key", "left_semi")).scalar()
+    return F.lit(latest_sale_date(days.join(star.dim_date, "date_key", "left_semi")).first()[0]).cast("date")
 
 
 def resolve_windows(star: Star, report_date: str | dt.date | Column | None = None,
@@ -78,7 +84,7 @@ def resolve_windows(star: Star, report_date: str | dt.date | Column | None = Non
     if days not in ALLOWED_DAYS:
         raise ValueError(f"days must be one of {ALLOWED_DAYS}, got {days}")
     if report_date is None:
-        r = latest_sale_date(star.fact_sales).scalar()
+        r = latest_sale(star)
     else:
         r = report_date if isinstance(report_date, Column) else F.lit(str(report_date)).cast("date")
     return Windows(days, r, *_bounds(r, days))
@@ -239,7 +245,7 @@ def stores_requiring_attention_count(star: Star, filters: Filters | None = None,
                                      report_date=None, days: int = 7) -> DataFrame:
     """Flagged stores counted by id (stores sharing a name count separately)."""
     if report_date is None:
-        report_date = latest_sale_date(star.fact_sales).scalar()
+        report_date = latest_sale(star)
     return (period_comparison_by_store(star, filters, report_date, days)
             .agg(F.count_if(F.col("attention_flag") == 1).cast("bigint")
                  .alias("stores_requiring_attention")))

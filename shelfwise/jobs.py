@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import (approx, attributes, conform, forecast, history, inventory, periods, profile,
+from shelfwise.operators import (approx, attributes, conform, explain, forecast, history, inventory, periods, profile,
                                  quality, reports, transfers)
 from shelfwise.operators.star import Filters, Silver, Star, restricted, date_spine as _date_spine
 from shelfwise.operators.star import dimension_values as _dimension_values
@@ -377,6 +377,20 @@ def available_filter_values(spark, bronze_dir, include=None, exclude=None):
     return attributes.available_filter_values(star, Filters(include, exclude))
 
 
+# -- explaining the figures ----------------------------------------------------------
+
+def regional_scorecard(spark, bronze_dir, report_date=None, days: int = 7):
+    return explain.regional_scorecard(_star(spark, bronze_dir), report_date, days)
+
+
+def margin_change_drivers(spark, bronze_dir, include=None, exclude=None, report_date=None, days: int = 7):
+    return explain.margin_change_drivers(_star(spark, bronze_dir), Filters(include, exclude), report_date, days)
+
+
+def sales_gaps(spark, bronze_dir):
+    return explain.sales_gaps(_star(spark, bronze_dir))
+
+
 # -- looking back -------------------------------------------------------------------
 
 def comparable_store_growth(spark, bronze_dir):

@@ -15,7 +15,7 @@ _PACKAGE = "shelfwise.operators"
 LATEST_SALE = "SELECT CAST(max(sale_date) AS DATE) FROM fact_sales"
 # Jobs whose default report date is the latest calendar date with a sale.
 BY_CALENDAR = ["period_comparison_by_store", "period_comparison_by_attributes", "change_bands", "store_scorecard",
-               "revenue_by_weekday"]
+               "revenue_by_weekday", "regional_scorecard", "margin_change_drivers"]
 
 
 def _read(name: str) -> str:

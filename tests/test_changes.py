@@ -154,3 +154,16 @@ def test_default_report_date_prunes_the_scan(spark, tmp_path):
         scan = next(line for line in plan.split("\n") if "FileScan" in line and "sales_amount" in line)
         assert "LessThanOrEqual(date_key,20240628)" in scan and "GreaterThanOrEqual(date_key,2024" in scan
     assert periods.period_comparison_total(star).first()["units_current"] == 7
+
+
+def test_run_log_follows_the_facts(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path / "facts"))
+    products = _products(spark, [(1, "$1.00", "$3.00")])
+    sales = spark.createDataFrame(
+        [(1, "2024-01-02", 1, 1, 2, EARLY, "a"), (None, "2024-01-02", 1, 1, 1, EARLY, "a"), (30, "2024-01-02", 1, 9, 1, EARLY, "a"),
+         (1, "2024-01-02", 1, 1, 5, LATE, "b"), (2, "2024-01-02", 1, 1, None, LATE, "b")], BRONZE_SCHEMAS[SALES])
+    for name, up_to in (("first", EARLY), ("second", LATE), ("third", None)):
+        sales_facts.refresh_sales_facts(sales, products, store, up_to, range_size=10, log_as=name)
+    log = [(r["run"], r["rows_read"], r["sales_added"], r["sales_changed"], r["fact_rows"], float(r["revenue"]))
+           for r in store.read("run_log").orderBy("commit").collect()]
+    assert log == [("first", 3, 3, 0, 2, 9.0), ("second", 2, 1, 1, 3, 18.0)]

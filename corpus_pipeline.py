@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import exact_dedup, jobs, language, mixing, simhash
-from shelfwise.llm.shared import first_words, stored
+from shelfwise.llm.shared import first_words, small_batches, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language (no text or no letter)."""
+    """Drop documents without a recognisable language (no text or no letter).
+    When no language can be learned, none is dropped."""
+    small_batches(spark)
     profiles = language.language_profiles(docs)
     found = language.identify_language(F.col("text"), profiles)["lang_pred"]
     return docs.where(found != language.UNDETERMINED) if profiles else docs
@@ -36,6 +38,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of similar texts: the one with the
     smallest id, if any has an id."""
+    small_batches(spark)
     rows = numbered(docs)
     key = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("_number").alias("number"))
     groups = simhash.near_duplicates(rows.withColumn("_key", key), shingle_words=3, reach=2, id_col="_key")
@@ -58,6 +61,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the token ids of what is left into training sequences."""
+    small_batches(spark)
     return jobs.pack_documents(docs)
 
 

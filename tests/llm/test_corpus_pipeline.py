@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline. All texts are made up for the tests."""
 
+import corpus_pipeline
 import os
 
 import numpy as np
@@ -43,3 +44,17 @@ def test_mix_takes_part_of_a_document(spark):
     n_words = 1506 - 2 * 4                                   # of 1.5 * 1004 words; source a is full at twice its 4
     assert [len(t.split()) for t in texts] == [n_words - 1000, 1000]
     assert texts[1] == long and long.startswith(texts[0]) and [x for x in got if x[0] != 1] == [(2, small)] * 2
+
+
+def test_all_stages_on_made_up_documents(spark, tmp_path):
+    """Copies, texts without letters and extra columns; and a table without rows."""
+    words = "the old mill stood by a quiet river and nobody had painted its door in years".split()
+    texts = [" ".join(words[(i * j) % len(words)] for j in range(3, 60)) for i in range(1, 12)]
+    rows = [(i, t, "en", "a" if i % 2 else None, 1, "x") for i, t in enumerate([*texts, *texts, None, "123 456"])]
+    schema = "doc_id bigint, text string, lang string, source string, _row bigint, id string"
+    docs = spark.createDataFrame(rows, schema)
+    for table, name in ((docs, "full"), (docs.limit(0), "empty")):
+        table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    assert {r["doc_id"] for r in packed} <= set(range(len(texts))) and packed
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0

@@ -28,11 +28,18 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered-documents")
 
 
+def without(rows: DataFrame, gone: DataFrame, name: str) -> DataFrame:
+    """The rows but for those whose numbers are in ``gone``. These are far fewer
+    than the rows that stay: stored first, their size is known, and while it is
+    small Spark sends them to the texts instead of shuffling all texts."""
+    return rows.join(stored(gone.select("_number"), name), "_number", "left_anti")
+
+
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     rows = numbered(docs)
-    kept = exact_dedup.duplicate_groups(rows, carry=["_number"]).where("kept").select("_number")
-    return rows.join(kept, "_number", "left_semi").select(docs.columns)
+    copies = exact_dedup.duplicate_groups(rows, carry=["_number"]).where("not kept")
+    return without(rows, copies, "copies").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +49,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     rows = numbered(docs)
     key = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("_number").alias("number"))
     groups = simhash.near_duplicates(rows.withColumn("_key", key), shingle_words=3, reach=2, id_col="_key")
-    kept = groups.where("_key.number = component_id.number").select(F.col("_key.number").alias("_number"))
-    return rows.join(kept, "_number", "left_semi").select(docs.columns)
+    copies = groups.where("_key.number <> component_id.number").select(F.col("_key.number").alias("_number"))
+    return without(rows, copies, "near-copies").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,7 +63,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     copies = taken.where("taken > 0").select("_number", "size", "taken", F.explode(starts).alias("_before"))
     copies = copies.select("_number", F.col("size").alias("_size"), (F.col("taken") - F.col("_before")).alias("_left"))
     text = F.when(F.col("_left") < F.col("_size"), first_words(F.col("text"), F.col("_left"))).otherwise(F.col("text"))
-    return rows.join(copies, "_number").withColumn("text", text).select(docs.columns)
+    return rows.join(stored(copies, "mixed-documents"), "_number").withColumn("text", text).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Stages of the corpus pipeline. All texts are made up for the tests."""
 
-import corpus_pipeline
 import os
 
 import numpy as np
@@ -55,6 +54,6 @@ def test_all_stages_on_made_up_documents(spark, tmp_path):
     docs = spark.createDataFrame(rows, schema)
     for table, name in ((docs, "full"), (docs.limit(0), "empty")):
         table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
-    packed = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    packed = pipeline.run(spark, f"{tmp_path}/full").collect()
     assert {r["doc_id"] for r in packed} <= set(range(len(texts))) and packed
-    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+    assert pipeline.run(spark, f"{tmp_path}/empty").count() == 0

@@ -172,6 +172,20 @@ class Shard:
         return None if slot < 0 else self.ids(slot)
 
 
+def squeezed(ids: bytes, id_bytes: int) -> bytes:
+    """Ids compressed for the way to their shard: first all lower bytes, then
+    the upper ones, which vary less."""
+    import zstandard
+
+    return zstandard.compress(np.frombuffer(ids, np.uint8).reshape(-1, id_bytes).T.tobytes(), 1)
+
+
+def expanded(data: bytes, id_bytes: int) -> bytes:
+    import zstandard
+
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(id_bytes, -1).T.tobytes()
+
+
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1,
                       documents_per_shard: int = 32_768, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text plus ``end_id`` into shard files in ascending key
@@ -190,7 +204,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         encoder = text_encoder(tokenizer_file)
         for batch in batches:
             ids = (np.frombuffer(encoder.encode(text.as_py()), "<u4") for text in batch.column(1))
-            ids = pa.array([i.astype(f"<u{id_bytes}").tobytes() + end for i in ids], pa.binary())
+            ids = pa.array([squeezed(i.astype(f"<u{id_bytes}").tobytes() + end, id_bytes) for i in ids], pa.binary())
             yield pa.record_batch([batch.column(0), ids], ["key", "ids"])
 
     # Encoded where the texts lie; only the ids, much smaller, are put in order.
@@ -210,7 +224,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                 path = f"{folder}/shard-{shard:06d}-{uuid.uuid4().hex[:8]}.ids"
                 writer = ShardWriter(path, id_bytes)
             for key, ids in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-                writer.add(key, ids.as_py())
+                writer.add(key, expanded(ids.as_py(), id_bytes))
             kind = batch.column(1).type
         if writer:
             writer.close(kind)

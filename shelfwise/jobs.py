@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import (approx, attributes, conform, explain, forecast, history, inventory, periods, profile,
-                                 quality, reports, transfers)
+from shelfwise.operators import (approx, attributes, conform, explain, forecast, history, inventory, masters, periods,
+                                 profile, quality, reports, transfers)
 from shelfwise.operators.star import Filters, Silver, Star, restricted, date_spine as _date_spine
 from shelfwise.operators.star import dimension_values as _dimension_values
 from shelfwise.plans import publish, quarantine, refresh
@@ -391,6 +391,10 @@ def sales_gaps(spark, bronze_dir):
     return explain.sales_gaps(_star(spark, bronze_dir))
 
 
+def duplicate_master_groups(spark, bronze_dir):
+    return masters.duplicate_master_groups(_star(spark, bronze_dir))
+
+
 # -- looking back -------------------------------------------------------------------
 
 def comparable_store_growth(spark, bronze_dir):
@@ -407,6 +411,13 @@ def approx_distinct_sales_by_store_month(spark, bronze_dir):
     return approx.approx_distinct_sales_by_store_month(conform_sales(spark, bronze_dir))
 
 
+def active_positions_by_period(spark, bronze_dir, summaries_root: str | None = None):
+    """The daily summaries are stored first; the periods are answered from them."""
+    store = LayerStore(spark, summaries_root or run_folder(spark, "position-summaries"))
+    store.write_tables({"daily_positions": approx.daily_positions(_star(spark, bronze_dir))})
+    return approx.active_positions_by_period(store.read("daily_positions"))
+
+
 def approx_daily_revenue_quantiles(spark, bronze_dir):
     return approx.approx_daily_revenue_quantiles(_star(spark, bronze_dir))
 

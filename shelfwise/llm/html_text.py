@@ -52,6 +52,14 @@ NEVER_TEXT_NAMES = set(
     "newsletter-signup related-articles related-content related-posts search-bar search-box search-form share-bar "
     "share-buttons share-links side-bar site-footer site-nav site-navigation social-buttons social-icons "
     "social-links social-media social-share".split())
+# Parts of longer names, such as post-comments, comment-body, site-notice or cookie-message.
+COMMENT_PARTS = {"comment", "comments"}
+NOTICE_PARTS = {"notice", "notices"}
+COOKIE_PARTS = {"cookie", "cookies"}
+MESSAGE_PARTS = set("alert banner bar box consent dialog info law message modal notice overlay policy popup prompt wall "
+                    "warning".split())
+# What a page has or lacks says nothing of the element that is named so.
+STATE_PARTS = {"has", "no", "with", "without"}
 HEADER_NAMES = {"header", "page-header", "site-header"}
 # Parts of an article whose id is an anchor, made from their own heading.
 ANCHORED = set("h1 h2 h3 h4 h5 h6 section".split())
@@ -59,6 +67,15 @@ ANCHORED = set("h1 h2 h3 h4 h5 h6 section".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+def _is_remark(name: str) -> bool:
+    """Whether a compound name is one of reader comments or of a notice."""
+    parts = name.split("-")
+    if len(parts) < 2 or parts[0] in STATE_PARTS:
+        return False
+    return bool(COMMENT_PARTS & {parts[0], parts[-1]} or parts[-1] in NOTICE_PARTS
+                or COOKIE_PARTS & set(parts) and MESSAGE_PARTS & set(parts))
+
+
 def _never_text(tag: str, attributes: str, in_root: bool) -> bool:
     if tag in NEVER_TEXT or tag == "header" and not in_root:
         return True
@@ -66,7 +83,8 @@ def _never_text(tag: str, attributes: str, in_root: bool) -> bool:
         return False
     found = (_CLASSES if in_root and tag in ANCHORED else _NAMES).finditer(attributes)
     names = {w for m in found for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
-    return bool(names & NEVER_TEXT_NAMES or not in_root and names & HEADER_NAMES or _HIDDEN.search(attributes))
+    return bool(names & NEVER_TEXT_NAMES or not in_root and names & HEADER_NAMES or _HIDDEN.search(attributes)
+                or tag not in ANCHORED and any(map(_is_remark, names)))
 
 
 def elements(page: str) -> tuple[list[list], list[tuple[int, int, int, str]]]:
@@ -195,7 +213,9 @@ def extract_text(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id",
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                         F.col(html_col).cast("string").alias("html"))
+    # Pages are known by host and content: ids can be missing or repeated.
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)", 1))
+    rows = rows.withColumn("host", host).withColumn("page", F.xxhash64("html"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,16 +227,16 @@ def extract_text(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id",
                 [batch.column(0), batch.column(1),
                  pa.array([xxhash.xxh64_intdigest(main_text(p).encode("utf-8", "surrogatepass")) - (1 << 63) for p in found]),
                  pa.array([list(set(subtree_hashes(p).values())) for p in found], pa.list_(pa.int64()))],
-                names=["id", "host", "article", "trees"])
+                names=["page", "host", "article", "trees"])
 
-    seen = stored(rows.select("id", host.alias("host"), "html").mapInArrow(
-        hashed, f"id {kind}, host string, article bigint, trees array<bigint>"), "page-subtrees")
-    trees = seen.select("id", "host", "article", F.explode("trees").alias("tree"))
+    seen = stored(rows.select("page", "host", "html").mapInArrow(
+        hashed, "page bigint, host string, article bigint, trees array<bigint>"), "page-subtrees")
+    trees = seen.select("page", "host", "article", F.explode("trees").alias("tree"))
     hosts = seen.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     recurring = (trees.select("host", "tree", "article").distinct().groupBy("host", "tree").agg(F.count("*").alias("n"))
                  .where(F.col("n") >= min_pages).join(hosts, "host").where(F.col("n") > min_share * F.col("pages"))
                  .select("host", "tree", "n"))
-    templates = trees.join(recurring, ["host", "tree"]).groupBy("id").agg(F.collect_set(F.struct("tree", "n")).alias("templates"))
+    templates = trees.join(recurring, ["host", "tree"]).groupBy("host", "page").agg(F.collect_set(F.struct("tree", "n")).alias("templates"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,4 +245,4 @@ def extract_text(pages: DataFrame, min_pages: int = 5, id_col: str = "page_id",
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(text, pa.string())],
                                              names=[id_col, url_col, "text"])
 
-    return rows.join(templates, "id", "left").mapInArrow(read, f"`{id_col}` {kind}, `{url_col}` string, text string")
+    return rows.join(templates, ["host", "page"], "left").select("id", "url", "html", "templates").mapInArrow(read, f"`{id_col}` {kind}, `{url_col}` string, text string")

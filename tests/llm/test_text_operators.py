@@ -299,6 +299,15 @@ def test_names_that_only_contain_a_listed_word_are_text():
         </article></div>""") == "Social history\n\nHow search works\n\nHe died."
 
 
+def test_comments_and_notices_with_compound_names_are_dropped():
+    gone = "".join(f"<{tag} class='{name}'>Gone</{tag}>" for tag in ("div", "ul", "p") for name in (
+        "post-comments", "comment-body x", "article_comments", "cookie-message", "site-notice", "eu-cookie-law"))
+    kept = "".join(f"<{tag}>Stays</{tag.split()[0]}>" for tag in (
+        "div class=cookie-recipe", "div class='no-comments'", "h2 id=comments-on-law", "section class=post-comments", "p class=commentary-text"))
+    assert html_text.main_text(f"<article>{gone}{kept}</article>") == "\n\n".join(["Stays"] * 5)
+    assert html_text.main_text(f"<div class=page-comments><article>Text</article>{gone}</div>") == "Text"
+
+
 def test_what_holds_the_article_is_never_dropped():
     for outer in ('div class="social"', 'div id=search', "form", "div hidden"):
         page = f"<{outer}><p>Before</p><main><p>Text</p><div class=comments><article>Reader</article></div></main></{outer.split()[0]}>"
@@ -309,10 +318,12 @@ def test_what_holds_the_article_is_never_dropped():
 def test_templates_are_removed_by_host(spark):
     page = "<body><div class=x1>Same words everywhere</div><div class=x2><p>Text number {n}</p></div></body>"
     rows = [(i, f"https://h.example/{i}", page.format(n=i)) for i in range(8)] + [
-        (20, "https://other.example/", page.format(n=20)), (21, None, None), (22, "https://h.example/9", "")]
+        (20, "https://other.example/", page.format(n=20)), (21, None, None), (22, "https://h.example/9", ""),
+        *[(None, "https://h.example/none", page.format(n="without an id"))] * 2]
     table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(table).collect()}
-    assert got == {i: f"Text number {i}" for i in range(8)} | {20: "Same words everywhere\n\nText number 20", 21: "", 22: ""}
+    assert got == {i: f"Text number {i}" for i in range(8)} | {
+        20: "Same words everywhere\n\nText number 20", 21: "", 22: "", None: "Text number without an id"}
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 

@@ -13,7 +13,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 # Writers hold one row group of every open file in memory; texts make them large.
-ROW_GROUP_BYTES = 32 << 20
+ROW_GROUP_BYTES = 8 << 20
 # Rows handed to a Python worker at once; a thousand whole texts are a few megabytes.
 ROWS_PER_BATCH = 1000
 

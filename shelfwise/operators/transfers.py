@@ -38,8 +38,9 @@ def stock_transfer_plan(star: Star) -> DataFrame:
     borders = (givers.unionByName(takers, allowMissingColumns=True).groupBy("product_id", "end")
                .agg(F.max("from_store_id").alias("from_store_id"), F.max("to_store_id").alias("to_store_id")))
     by_end = Window.partitionBy("product_id").orderBy("end")
-    onward = by_end.rowsBetween(0, Window.unboundedFollowing)
-    return (borders.select("product_id", *[F.first(c, ignorenulls=True).over(onward).alias(c)
+    # The nearest border at or after each: read from the far end, so that the frame only grows.
+    onward = Window.partitionBy("product_id").orderBy(F.desc("end")).rowsBetween(Window.unboundedPreceding, 0)
+    return (borders.select("product_id", *[F.last(c, ignorenulls=True).over(onward).alias(c)
                                            for c in ("from_store_id", "to_store_id")],
                            (F.col("end") - F.lag("end", 1, 0).over(by_end)).cast("bigint").alias("units"))
             .where("from_store_id is not null and to_store_id is not null"))

@@ -9,8 +9,8 @@ from bronze_rows import us, write_bronze
 from shelfwise.operators import conform, periods
 from shelfwise.operators.star import Star
 from shelfwise.plans import refresh
-from shelfwise.sources import landing
-from shelfwise.sources.bronze import Bronze
+from shelfwise.sources import landing, tables
+from shelfwise.sources.bronze import BRONZE_SCHEMAS, SALES, Bronze
 from shelfwise.sources.tables import LayerStore, replace_rows, upsert
 
 PRODUCTS = [(1, "Alpha", "Cat A", "$6.00 ", "$10.00 "), (2, "Beta", "Cat B", "$2.00 ", "$5.00 ")]
@@ -108,3 +108,18 @@ def test_report_on_stored_gold_pushes_the_date_range_to_the_scan(spark, tmp_path
     assert "GreaterThanOrEqual(date_key,20240118)" in scan
     assert "LessThanOrEqual(date_key,20240131)" in scan
     assert "ingested_at" not in scan.split("ReadSchema")[1]
+
+
+def test_ranges_widen_as_the_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_RANGES", 8)
+    times = [f"2024-0{m}-01T00:00:00.000000Z" for m in (1, 2, 3)]
+    rows = [(i, "2024-01-02", 1, 1, n, at, "f") for n, at in enumerate(times) for i in [None, *range(n * 20, n * 20 + 30)]]
+    sales = spark.createDataFrame(rows, BRONZE_SCHEMAS[SALES])
+    store = LayerStore(spark, str(tmp_path / "silver"))
+    for at in times:
+        refresh.incremental_sales_refresh(sales, store, at, range_size=5)
+        assert len(store.ranges("silver_sales")) <= 8 and store.watermark() == at
+        so_far = conform.dedup_sales(conform.conform_sales(sales.where(F.col("_ingested_at") <= at)))
+        stored = store.read("silver_sales").select(so_far.columns)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, so_far.collect()))
+    assert store.range_size("silver_sales") > 5

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bronze_rows import us, write_bronze
+from shelfwise import session
 from shelfwise.operators import conform, periods
 from shelfwise.operators.star import Star
 from shelfwise.plans import refresh
@@ -123,3 +124,18 @@ def test_ranges_widen_as_the_table_grows(spark, tmp_path, monkeypatch):
         stored = store.read("silver_sales").select(so_far.columns)
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, so_far.collect()))
     assert store.range_size("silver_sales") > 5
+
+
+def test_large_tables_are_read_in_more_tasks(spark, tmp_path, monkeypatch):
+    folder = write_bronze(spark, str(tmp_path / "bronze"), sales=clean_sales())
+    monkeypatch.setattr(session, "TASK_BYTES", 16)
+    names = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+             "spark.sql.files.maxPartitionBytes"]
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        assert Bronze(spark, folder).sales.count() == 3
+        assert int(spark.conf.get(names[0])) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert spark.conf.get(names[2]) == "16"
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

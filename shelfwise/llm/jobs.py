@@ -61,15 +61,15 @@ def _pieces(docs: DataFrame) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Training sequences of 1024 tokens: every piece of every document with its
     token ids, its sequence and its offset there."""
-    return packing.pack(_pieces(docs), capacity=1024)
+    return packing.pack(_pieces(docs), capacity=1024, nth="nth")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in a training sequence. Only a
     checksum of each piece's ids travels on; the piece says where its ids are."""
     pieces = _pieces(_table(spark, folder, "documents"))
-    marked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(marked, capacity=1024)
+    marked = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "nth")
+    return packing.pack(marked, capacity=1024, nth="nth")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ that the patterns hold for that length.
 from __future__ import annotations
 
 import bisect
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,7 +30,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
     """Encode every whole text, add ``end_id`` and cut it every ``capacity`` ids.
 
     Returns per piece: the id column, start, length, ids (little-endian 32-bit
-    integers) and doc_tokens. A null or empty text is the end id alone.
+    integers), doc_tokens and nth (how many pieces of its length the same task cut
+    before it). A null or empty text is the end id alone.
     """
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
     kind = rows.schema[id_col].dataType.simpleString()
@@ -37,9 +39,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder, cut_before = text_encoder(tokenizer_file), Counter()
         for batch in batches:
-            owner, start, ids, total = [], [], [], []
+            owner, start, ids, total, nth = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 whole = encoder.encode(text.as_py()) + end
                 for at in range(0, len(whole), step):
@@ -47,14 +49,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end
                     start.append(at // ID_BYTES)
                     ids.append(whole[at:at + step])
                     total.append(len(whole) // ID_BYTES)
+                    nth.append(cut_before[len(ids[-1])])
+                    cut_before[len(ids[-1])] += 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(start, pa.int64()),
                  pa.array([len(x) // ID_BYTES for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(total, pa.int64())],
-                names=[id_col, "start", "length", "ids", "doc_tokens"])
+                 pa.array(total, pa.int64()), pa.array(nth, pa.int64())],
+                names=[id_col, "start", "length", "ids", "doc_tokens", "nth"])
 
     return rows.mapInArrow(
-        cut, f"`{id_col}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint")
+        cut, f"`{id_col}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, nth bigint")
 
 
 def pack_histogram(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -103,10 +107,15 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> list[tuple[int, int
     return rows
 
 
-def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 1024, nth: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece (any rows with a
     ``length`` from 1 to ``capacity``). Repeated rows are packed like others;
-    an empty table stays empty."""
+    an empty table stays empty.
+
+    ``nth`` names a column that numbers the pieces of each length in every task
+    from 0, without gaps, as ``token_pieces`` does; it is not returned. The pieces
+    then stay where they are. Without it they are shuffled once to be numbered.
+    """
     # Row numbers are fixed once written. Their upper bits name the slice that
     # wrote the row; ranks are counted slice by slice, so that no length,
     # however common, is ranked in one task.
@@ -121,14 +130,14 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     before = per_slice.select(
         "length", "_slice",
         (F.sum("_n").over(W.partitionBy("length").orderBy("_slice")) - F.col("_n")).alias("_before"))
-    within = W.partitionBy("length", "_slice").orderBy("_row")
-    ranked = (rows.withColumn("_rank", F.row_number().over(within) - 1)
-              .join(before, ["length", "_slice"])
+    within = F.row_number().over(W.partitionBy("length", "_slice").orderBy("_row")) - 1 if nth is None else F.col(nth)
+    # Three numbers for each length in a slice: far smaller than the pieces, which need not move.
+    ranked = (rows.withColumn("_rank", within).join(F.broadcast(before), ["length", "_slice"])
               .withColumn("_rank", F.col("_rank") + F.col("_before")))
     p = F.broadcast(places.withColumnsRenamed({c: f"_p_{c}" for c in places.columns}))
     placed = ranked.join(p, (F.col("length") == F.col("_p_length")) & (F.col("_rank") >= F.col("_p_first"))
                          & (F.col("_rank") < F.col("_p_last")))
     return placed.select(
-        *[F.col(c) for c in pieces.columns],
+        *[F.col(c) for c in pieces.columns if c != nth],
         (F.col("_p_sequence") + F.col("_rank") - F.col("_p_first")).alias("sequence_id"),
         F.col("_p_offset").alias("offset"))

@@ -14,13 +14,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # Writers hold one row group of every open file in memory; texts make them large.
 ROW_GROUP_BYTES = 8 << 20
-# Rows handed to a Python worker at once; a thousand whole texts are a few megabytes.
-ROWS_PER_BATCH = 1000
+# Rows read or handed to a Python worker at once; five hundred whole texts are a megabyte or two.
+ROWS_PER_BATCH = 500
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Hand whole texts to Python workers in small batches from now on."""
+    """Read whole texts, and hand them to Python workers, in small batches from now on."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", ROWS_PER_BATCH)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import cache
+from functools import cache, cached_property
 
 # Unicode white space, as tokenizer split patterns understand it.
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -86,7 +86,7 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, plain: bool = False):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.library = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        self.tokenizer_file, self.tokenizer = tokenizer_file, Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         a, upper, spaced = (encoded(self.tokenizer, t) for t in ("a", "A", "\n a"))
@@ -95,6 +95,13 @@ class TextEncoder:
         self.first = ChunkTable(self.tokenizer, "", self.no_case)
         self.spaced = self.first if self.no_space else ChunkTable(self.tokenizer, " ", self.no_case)
 
+    @cached_property
+    def library(self):
+        """The tokenizer as its file says, loaded when a text holds a special token."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.tokenizer_file)
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text, as little-endian 32-bit integers; a null text is empty."""
         if not text:

@@ -187,6 +187,22 @@ def test_packing_round_trip(docs, texts, empty):
     assert packing.pack(packing.token_pieces(empty, _tokenizer("byte_bpe_50k.json"))).count() == 0
 
 
+def test_numbered_pieces_are_packed_where_they_are(docs):
+    pieces = packing.token_pieces(docs.repartition(3), _tokenizer("byte_bpe_50k.json"), 64)
+    packed = packing.pack(pieces, 64, nth="nth")
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(length#\d+L?, _slice", plan) and "SortMergeJoin" not in plan
+    rows = packed.collect()
+    assert "nth" not in packed.columns and len(rows) == pieces.count()
+    filled = {}
+    for r in rows:
+        filled.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for parts in filled.values():
+        ends = [0, *(offset + length for offset, length in sorted(parts))]
+        assert [offset for offset, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 64
+    assert set(filled) == set(range(len(filled)))
+
+
 def test_token_files_round_trip(docs, texts, empty, tmp_path):
     from tokenizers import Tokenizer
     path = _tokenizer("word_bpe_49k.json")

@@ -20,7 +20,7 @@ categories, so the fact is scanned once and shuffled as partial aggregates.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from shelfwise.functions import calendar as cal
 from shelfwise.functions import ratios
 from shelfwise.operators.star import (DATE_ATTRIBUTES, PRODUCT_ATTRIBUTES, STORE_ATTRIBUTES,
                                       Filters, Star, slice_sales)
+from shelfwise.session import run_folder
 
 ALLOWED_DAYS = (1, 7, 30)
 SUM_MONEY = "decimal(28,2)"
@@ -112,6 +113,18 @@ def _without_date_filters(filters: Filters | None) -> Filters | None:
     return Filters(keep(filters.include), keep(filters.exclude))
 
 
+def stored_sales(star: Star) -> Star:
+    """The star with what period sums need of its sales, stored.
+
+    For a star built from Bronze: every pass over its sales would deduplicate and
+    price all deliveries again, and a report takes several.
+    """
+    sales = star.fact_sales.select("date_key", "store_id", "product_id", "units", "sales_amount", "gross_profit")
+    spark, path = sales.sparkSession, run_folder(sales.sparkSession, "priced-sales")
+    sales.write.parquet(path)
+    return replace(star, fact_sales=spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------------------
 # Period comparison
 

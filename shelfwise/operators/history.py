@@ -51,35 +51,37 @@ def revenue_restatements(conformed: DataFrame, dim_product: DataFrame) -> DataFr
     are priced at current prices; unknown products are left out. NULL sale ids
     count as one id.
     """
-    month = cal.year_month("sale_date")
-    loads = conformed.where("sale_date is not null").groupBy(month.alias("year_month")).agg(
+    month = F.trunc("sale_date", "month")
+    loads = conformed.where("sale_date is not null").groupBy(month.alias("month")).agg(
         F.min("ingested_at").alias("first_loaded_at"))
     prices = dim_product.select("product_id", F.col("product_price").alias("price"), F.lit(True).alias("known"))
     # The latest row of an id within each load is all that any state can keep.
     # Even an id with very many rows has few loads.
     versions = latest_per_key(conformed, ["sale_id", "ingested_at"], DELIVERY_ORDER)
-    versions = (versions.join(prices, "product_id", "left")
-                .withColumn("amount", (F.col("units") * F.col("price")).cast(MONEY))
-                .withColumn("year_month", month))
-    kept = F.struct("ingested_at", "year_month", "known", "amount", "store_id", "product_id", "units")
+    # Prices follow from the product, so they are looked up once the versions of a sale have met.
+    kept = F.struct("ingested_at", month.alias("month"), "store_id", "product_id", "units")
     per_id = versions.groupBy("sale_id").agg(F.collect_list(kept).alias("v"))
     latest = lambda rows: F.array_max(rows)                              # load times differ within an id
-    months = F.array_distinct(F.filter(F.transform("v", lambda x: x["year_month"]), lambda m: m.isNotNull()))
-    states = (per_id.select("v", F.explode(months).alias("year_month")).join(loads, "year_month")
-              .select("year_month", latest(F.col("v")).alias("now"),
+    months = F.array_distinct(F.filter(F.transform("v", lambda x: x["month"]), lambda m: m.isNotNull()))
+    states = (per_id.select("v", F.explode(months).alias("month")).join(loads, "month")
+              .select("month", latest(F.col("v")).alias("now"),
                       latest(F.filter("v", lambda x: x["ingested_at"] <= F.col("first_loaded_at"))).alias("then")))
-    there = {s: F.coalesce((F.col(f"{s}.year_month") == F.col("year_month")) & F.col(f"{s}.known"), F.lit(False))
+    for s in ("now", "then"):
+        of_state = prices.select(F.col("product_id").alias(f"{s}_product"), F.col("price").alias(f"{s}_price"), F.col("known").alias(f"{s}_known"))
+        states = states.join(of_state, F.col(f"{s}.product_id") == F.col(f"{s}_product"), "left")
+    there = {s: F.coalesce((F.col(f"{s}.month") == F.col("month")) & F.col(f"{s}_known"), F.lit(False))
              for s in ("now", "then")}
+    amount = {s: (F.col(f"{s}.units") * F.col(f"{s}_price")).cast(MONEY) for s in there}
     same = F.lit(True)
     for c in ("store_id", "product_id", "units"):
         same = same & F.col(f"now.{c}").eqNullSafe(F.col(f"then.{c}"))
-    sums = states.groupBy("year_month").agg(
-        *[F.sum(F.when(there[s], F.col(f"{s}.amount"))).alias(s) for s in there],
+    sums = states.groupBy("month").agg(
+        *[F.sum(F.when(there[s], amount[s])).alias(s) for s in there],
         F.count_if(there["now"] & ~there["then"]).alias("sales_added"),
         F.count_if(there["then"] & ~there["now"]).alias("sales_removed"),
         F.count_if(there["then"] & there["now"] & ~same).alias("sales_changed"))
     first, now = (F.coalesce(F.col(s), F.lit(0)) for s in ("then", "now"))
-    return loads.join(sums, "year_month", "left").select(
-        "year_month", "first_loaded_at", first.cast(SUM_MONEY).alias("revenue_first"),
+    return loads.join(sums, "month", "left").select(
+        cal.year_month("month").alias("year_month"), "first_loaded_at", first.cast(SUM_MONEY).alias("revenue_first"),
         now.cast(SUM_MONEY).alias("revenue_now"), (now - first).cast(SUM_MONEY).alias("revenue_change"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("sales_added", "sales_removed", "sales_changed")])

@@ -20,3 +20,10 @@ def test_margin_drivers_build_the_sales_once(spark, folder):
     moved = {(r["level"], r["member"]): r["contribution_pp"] for r in drivers.collect()}
     # From 40% (one product) to 12 of 20.
     assert sum(v for (level, _), v in moved.items() if level == "product") == pytest.approx(20)
+
+
+def test_restatements_move_no_prices(spark, folder):
+    states = jobs.revenue_restatements(spark, folder)
+    lists = [x for x in states._jdf.queryExecution().optimizedPlan().toString().splitlines() if "collect_list(" in x]
+    assert lists and not any("amount" in x or "price" in x for x in lists)
+    assert [(r["year_month"], r["revenue_now"]) for r in states.collect()] == [("2024-01", 40)]

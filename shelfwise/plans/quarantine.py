@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.star import Silver, Star
-from shelfwise.plans.refresh import SALE_ID_RANGE, read_silver, write_gold
+from shelfwise.plans.refresh import SALE_ID_RANGE, dealt_by_date, read_silver, write_gold
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import LayerStore, write_ranges
 
@@ -66,8 +66,7 @@ def judge(rows: DataFrame, rules: Rules, accepted: dict[str, DataFrame]) -> Data
     """The rows with their ``outcome``, as stored files.
 
     Of rows sharing a key the latest load stays, then the greatest file name and
-    other columns in order. Equal rows are told apart by a stored row number, so
-    a key that many rows share is reduced before the shuffle like any other.
+    other columns in order. Equal rows are told apart by a stored row number.
     """
     columns = rows.columns
     judged = rows.withColumn("outcome", fault(rules))
@@ -81,12 +80,20 @@ def judge(rows: DataFrame, rules: Rules, accepted: dict[str, DataFrame]) -> Data
     path = run_folder(spark, "judged-rows")
     judged.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     judged = spark.read.parquet(path)
+    # Keys that several rows share are found by the keys alone; only their rows are compared.
+    left = judged.where("outcome is null")
+    path = run_folder(spark, "shared-keys")
+    left.groupBy(*rules.key).count().where("count > 1").select(*rules.key).write.parquet(path)
+    shared = spark.read.parquet(path)
+    if shared.isEmpty():
+        return judged.select(*columns, F.coalesce("outcome", F.lit("accepted")).alias("outcome"))
+    left = left.join(shared, rules.key, "left_semi")
     order = ["ingested_at", "source_file", *[c for c in columns if c not in ("ingested_at", "source_file")], "_row"]
-    stays = (judged.where("outcome is null").groupBy(*[F.col(k).alias(f"_{k}") for k in rules.key])
-             .agg(F.max(F.struct(*order))["_row"].alias("_row")).select("_row", F.lit("accepted").alias("_stays")))
+    stays = left.groupBy(*rules.key).agg(F.max(F.struct(*order))["_row"].alias("_row"))
+    gone = left.join(stays, "_row", "left_anti").select("_row", F.lit("duplicate").alias("_gone"))
     path = run_folder(spark, "judged-rows")
-    (judged.join(stays, "_row", "left")
-     .select(*columns, F.coalesce("outcome", "_stays", F.lit("duplicate")).alias("outcome")).write.parquet(path))
+    (judged.join(gone, "_row", "left")
+     .select(*columns, F.coalesce("outcome", "_gone", F.lit("accepted")).alias("outcome")).write.parquet(path))
     return spark.read.parquet(path)
 
 
@@ -114,7 +121,7 @@ def quarantined_refresh(silver: Silver, silver_store: LayerStore, gold_store: La
     ranges = _ranges(accepted["silver_sales"])
     write_ranges(silver_store, "silver_sales", accepted["silver_sales"], "sale_id", SALE_ID_RANGE, commit, ranges)
     silver_store.commit(commit, [*reference, "silver_sales"], staged_ranges={"silver_sales": ranges})
-    write_gold(Star.from_silver(read_silver(silver_store)), gold_store)
+    write_gold(Star.from_silver(dealt_by_date(read_silver(silver_store))), gold_store, dealt=True)
 
     counts = [(name, r["outcome"], r["count"]) for name, rows in judged.items() for r in rows.groupBy("outcome").count().collect()]
     return silver.sales.sparkSession.createDataFrame(counts, COUNTS)

@@ -53,6 +53,20 @@ def test_quarantine_takes_the_first_fault_and_keeps_the_rest(spark, tmp_path, di
     assert first == {(root, t): _rows(next(s for s in stores if s.root == root).read(t)) for root, t in first}
 
 
+def test_rows_without_shared_keys_are_written_once(spark, monkeypatch):
+    written, folder = [], quarantine.run_folder
+    monkeypatch.setattr(quarantine, "run_folder", lambda s, name: written.append(name) or folder(s, name))
+    rules = quarantine.RULES["silver_calendar"]
+    columns = "calendar_date date, ingested_at timestamp, source_file string"
+    for days, outcomes, times in ((["2024-01-01", "2024-01-02", None, None], ["accepted", "accepted", "unparsed", "unparsed"], 1),
+                                  (["2024-01-01", "2024-01-01", None], ["accepted", "duplicate", "unparsed"], 2)):
+        rows = spark.createDataFrame([(d, None, "c.csv") for d in days], columns.replace("date date", "date string"))
+        rows = rows.withColumn("calendar_date", F.to_date("calendar_date"))
+        written.clear()
+        assert sorted(r["outcome"] for r in quarantine.judge(rows, rules, {}).collect()) == outcomes
+        assert written.count("judged-rows") == times
+
+
 def test_quarantine_of_empty_tables(spark, tmp_path):
     folder = write_bronze(spark, str(tmp_path / "bronze"))
     stores = [LayerStore(spark, str(tmp_path / name)) for name in ("silver", "gold", "quarantine")]

@@ -15,6 +15,7 @@ many slots as keys. Foreign keys also land on some slot, so each slot stores a
 
 from __future__ import annotations
 
+import bisect
 import io
 import re
 import uuid
@@ -200,19 +201,23 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     id_bytes = 2 if text_encoder(tokenizer_file).tokenizer.get_vocab_size() <= 1 << 16 else 4
     end = np.array([end_id], f"<u{id_bytes}").tobytes()
 
+    # The keys alone say where shards begin (one key for each), so the ids go straight
+    # from the task that encodes a text to their shard.
+    keys = docs.select(F.col(id_col).alias("key"))
+    n = -(-keys.count() // documents_per_shard) or 1
+    firsts = keys.repartitionByRange(n, "key").groupBy(F.spark_partition_id()).agg(F.min("key")).collect() if n > 1 else []
+    borders = sorted(r[1] for r in firsts if r[1] is not None)[1:]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_file)
         for batch in batches:
+            shards = [0 if key is None else bisect.bisect_right(borders, key) for key in batch.column(0).to_pylist()]
             ids = (np.frombuffer(encoder.encode(text.as_py()), "<u4") for text in batch.column(1))
             ids = pa.array([squeezed(i.astype(f"<u{id_bytes}").tobytes() + end, id_bytes) for i in ids], pa.binary())
-            yield pa.record_batch([batch.column(0), ids], ["key", "ids"])
-
-    # Encoded where the texts lie; only the ids, much smaller, are put in order.
-    encoded = stored(docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(encode, f"key {kind}, ids binary"),
-                     "encoded-texts")
-    n = -(-encoded.count() // documents_per_shard) or 1
-    rows = (encoded.repartitionByRange(n, "key").sortWithinPartitions("key")
-            .select(F.spark_partition_id().alias("shard"), "key", "ids"))
+            yield pa.record_batch([pa.array(shards, pa.int32()), batch.column(0), ids], ["shard", "key", "ids"])
+
+    encoded = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(encode, f"shard int, key {kind}, ids binary")
+    rows = encoded.repartitionById(n, "shard").sortWithinPartitions("key")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None

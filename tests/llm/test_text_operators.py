@@ -220,6 +220,17 @@ def test_token_files_round_trip(docs, texts, empty, tmp_path):
     assert token_files.write_token_files(empty, path, str(tmp_path)).count() == 0
 
 
+def test_token_ids_go_straight_to_their_shard(spark, tmp_path, monkeypatch):
+    kept, stored = [], token_files.stored
+    monkeypatch.setattr(token_files, "stored", lambda df, name: kept.append(name) or stored(df, name))
+    keys = [None, *[f"k{i % 17:02d}" for i in range(40)], "\u00e9", "Z"]
+    docs = spark.createDataFrame([(k, "some words") for k in reversed(keys)], "doc_id string, text string")
+    shards = token_files.write_token_files(docs, _tokenizer("word_bpe_49k.json"), str(tmp_path), documents_per_shard=10)
+    got = token_files.read_token_files(shards, "string").orderBy("start").collect()
+    assert [r["doc_id"] for r in got] == [None, *sorted(keys[1:])] and shards.count() > 1
+    assert kept == ["token-shards"]
+
+
 def test_perfect_hash_is_minimal():
     keys = token_files.key_hashes(list(range(5000)))
     index = token_files.PerfectHash.build(keys)
